@@ -1,0 +1,35 @@
+"""Dimension joins with a checked broadcast.
+
+A dimension is broadcast only after its row count has been measured and found
+below a bound; a larger dimension falls back to a shuffled join, which AQE
+may still turn into a broadcast from run-time statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every executor.  The
+# dimensions here are a few short text columns, so this stays well below the
+# broadcast size limits of Spark.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
+
+    The count runs one small job over the dimension only.  ``bound_by`` may
+    name a cheaper table whose row count bounds the dimension's (such as the
+    raw dictionary file a resolved dictionary is built from, whose Parquet
+    row count comes from file footers).
+    """
+    n = (bound_by if bound_by is not None else dim).limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, on: Column | str | list,
+                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join facts to a dimension with unique keys, broadcasting it when small."""
+    return facts.join(bounded_broadcast(dim, max_rows), on=on, how=how)
