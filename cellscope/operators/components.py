@@ -44,7 +44,8 @@ def touching_edges(grids: DataFrame) -> DataFrame:
     nodes = grids.select("x", "y").distinct()
     proposals = nodes.select("x", "y", F.explode(offsets).alias("o")).select(
         grid_id("x", "y").alias("u"),
-        (F.col("x") + F.col("o.dx")).alias("nx"), (F.col("y") + F.col("o.dy")).alias("ny"))
+        (F.col("x").cast("bigint") + F.col("o.dx")).alias("nx"),
+        (F.col("y").cast("bigint") + F.col("o.dy")).alias("ny"))
     proposals = proposals.select("u", grid_id("nx", "ny").alias("v"))
     ids = nodes.select(grid_id("x", "y").alias("v"))
     return proposals.join(ids, on="v", how="inner").select("u", "v")
