@@ -75,15 +75,27 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Order-free fingerprint of a set of distinct edges: its size and hash XOR."""
+    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
+    return (row.n, row.h)
+
+
 def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, label`` (smallest node of its component) for nodes with edges."""
+    """``node, label`` (smallest node of its component) for nodes with edges.
+
+    Rounds stop when a round leaves the edge set unchanged, judged by its
+    size and an XOR of 64-bit edge hashes (one small aggregate per round).
+    """
     checkpoint_root(edges.sparkSession)
     current = _symmetric(edges).checkpoint()
+    sig = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_sig = _signature(nxt)
+        current, unchanged = nxt, nxt_sig == sig
+        sig = nxt_sig
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -15,6 +15,7 @@ from cellscope.operators import location as loc
 from cellscope.operators import mobility
 from cellscope.operators.components import grid_regions
 from cellscope.sources.dictionaries import station_dictionary
+from cellscope.session import checkpoint_root
 from cellscope.sources.tables import LineTables
 
 # Subscribers a night home grid needs to count as a hot spot.
@@ -27,6 +28,18 @@ def _signals(spark: SparkSession, root: str, per_day: bool = False) -> DataFrame
                                 stations_bound=t.station_grid)
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialize a reduced table that one plan reads twice.
+
+    A self-join reads presence on both sides; Catalyst pushes a different
+    null filter into each side, so the two would parse the feed twice.  The
+    presence rows (already one per subscriber, day, grid and slot) are
+    written once to the session's checkpoint folder and read by both sides.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _presence(spark: SparkSession, root: str, per_day: bool) -> DataFrame:
     t = LineTables(spark, root)
     return loc.grid_presence(t.signal_log, station_dictionary(t.station_grid), per_day,
@@ -120,8 +133,8 @@ def work_anchor(spark: SparkSession, root: str) -> DataFrame:
 def home_work_flows(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers per pair of night home grid and work grid."""
     t = LineTables(spark, root)
-    presence = loc.grid_presence(t.signal_log, station_dictionary(t.station_grid), per_day=True,
-                                 stations_bound=t.station_grid)
+    presence = _shared(loc.grid_presence(t.signal_log, station_dictionary(t.station_grid),
+                                         per_day=True, stations_bound=t.station_grid))
     home = loc.dominant_grid(loc.segment_dwell(presence, loc.NIGHT_RANGES))
     work = loc.dominant_grid(loc.segment_dwell(presence, loc.OFFICE_RANGES))
     return mobility.anchor_flows(home, work)
@@ -151,14 +164,14 @@ def station_slot_load(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Moves between grids in consecutive half hours of the same day."""
-    return mobility.grid_transitions(grid_presence_daily(spark, root))
+    return mobility.grid_transitions(_shared(grid_presence_daily(spark, root)))
 
 
 def anchor_stability(spark: SparkSession, root: str) -> DataFrame:
     """Nights seen at the night home grid against all nights seen."""
     t = LineTables(spark, root)
-    presence = loc.grid_presence(t.signal_log, station_dictionary(t.station_grid), per_day=True,
-                                 stations_bound=t.station_grid)
+    presence = _shared(loc.grid_presence(t.signal_log, station_dictionary(t.station_grid),
+                                         per_day=True, stations_bound=t.station_grid))
     anchors = loc.dominant_grid(loc.segment_dwell(presence, loc.NIGHT_RANGES))
     return mobility.anchor_stability(presence, anchors, loc.NIGHT_RANGES)
 
