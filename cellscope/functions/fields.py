@@ -22,6 +22,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = set(".^$*+?()[]{}|\\")
+
+
+def literal_separator(sep: str) -> str | None:
+    """The single character a separator regex stands for, or None for a real pattern."""
+    if len(sep) == 1 and sep not in _REGEX_META:
+        return sep
+    if len(sep) == 2 and sep[0] == "\\":
+        if sep[1] == "t":
+            return "\t"
+        if not sep[1].isalnum():
+            return sep[1]
+    return None
+
+
 def split_all(line: Column | str, sep: str) -> Column:
     """Every piece between separators, trailing empty pieces included."""
     return F.split(_col(line), sep, -1)
@@ -31,14 +46,38 @@ def java_width(line: Column | str, sep: str) -> Column:
     """Number of fields of a Java ``String.split``: trailing empty pieces dropped.
 
     An empty line has one (empty) field and a line made only of separators
-    has none.  (``\\z`` is the true end of input in Java regex, where ``$``
-    would also match before a final line terminator.)
+    has none.  For a one-character separator the count is taken from string
+    lengths (trailing separators trimmed, remaining separators counted), with
+    no regular expression and no array; otherwise the regex is applied.
+    (``\\z`` is the true end of input in Java regex, where ``$`` would also
+    match before a final line terminator.)
     """
     line = _col(line)
+    ch = literal_separator(sep)
+    if ch is not None:
+        trimmed = F.rtrim(line, F.lit(ch))
+        seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(ch), F.lit("")))
+        return (F.when(line == "", F.lit(1)).when(trimmed == "", F.lit(0))
+                .otherwise(seps + 1))
     kept = F.size(F.split(F.regexp_replace(line, f"(?:{sep})+\\z", ""), sep, -1))
     return kept - line.rlike(f"^(?:{sep})+\\z").cast("int")
 
 
+def field_of(line: Column | str, sep: str, i: int) -> Column:
+    """0-based field ``i`` of a line, read without splitting the whole line.
+
+    For a one-character separator this is two ``substring_index`` calls that
+    scan only up to the field, which matters for lines with long tails.  It
+    equals the Java field whenever the line has more than ``i`` fields;
+    callers check the width first.
+    """
+    ch = literal_separator(sep)
+    line = _col(line)
+    if ch is None:
+        return F.get(split_all(line, sep), i)
+    return F.substring_index(F.substring_index(line, ch, i + 1), ch, -1)
+
+
 def split_fields(line: Column | str, sep: str) -> Column:
     """The fields of a Java ``String.split`` of ``line`` on the regex ``sep``."""
     return F.slice(split_all(line, sep), 1, java_width(line, sep))

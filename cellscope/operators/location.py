@@ -23,10 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.fields import (PIPE, TAB, field, is_ascii_digits, java_width,
-                                        join_key, split_all, strict_int)
+from cellscope.functions.fields import (PIPE, TAB, field, field_of, is_ascii_digits, java_width,
+                                        join_key, strict_int)
 from cellscope.functions.timeparts import event_day, event_time, time_slot
 from cellscope.operators.joins import bounded_broadcast
+from cellscope.operators.relational import count_rows, dedupe, sum_measures, union_inputs
 
 # Reasons a signalling line is rejected, in the order the checks run.
 SIGNAL_REASONS = ("COL_COUNT_ERROR", "CELL_LEN_ERROR", "CELL_FORMAT_ERROR",
@@ -47,14 +48,15 @@ OFFICE_RANGES = ((18, 35),)
 def parse_signals(signals: DataFrame) -> DataFrame:
     """Split raw signalling lines into ``width, time_text, phone, lac, ci``.
 
-    ``width`` counts fields with trailing empty pieces dropped; the fields
-    themselves are read from the plain split, which agrees with it for every
-    position below the width (all checks demand the full width first).
+    ``width`` counts fields with trailing empty pieces dropped; each field is
+    cut out of the line up to its position (all checks demand the full width
+    first), so a multi-kilobyte tail is never split into pieces.
     """
-    df = signals.select("file", "pos", "line", split_all(F.col("line"), PIPE).alias("f"))
-    return df.select("file", "pos", "line", java_width(F.col("line"), PIPE).alias("width"),
-                     field("f", 1).alias("time_text"), field("f", 2).alias("phone"),
-                     field("f", 3).alias("lac"), field("f", 4).alias("ci"))
+    line = F.col("line")
+    return signals.select("file", "pos", "line", java_width(line, PIPE).alias("width"),
+                          field_of(line, PIPE, 1).alias("time_text"),
+                          field_of(line, PIPE, 2).alias("phone"),
+                          field_of(line, PIPE, 3).alias("lac"), field_of(line, PIPE, 4).alias("ci"))
 
 
 def phone_checks(width_col: Column, phone: Column, expected_width: int = SIGNAL_WIDTH) -> Column:
@@ -107,7 +109,7 @@ def grid_presence(signals: DataFrame, stations: DataFrame, per_day: bool = False
     """One row per distinct (phone, [day,] x, y, slot) over accepted lines."""
     keys = ["phone", "day", "x", "y", "slot"] if per_day else ["phone", "x", "y", "slot"]
     tagged = validate_signals(signals, stations, per_day, stations_bound)
-    return accepted(tagged).select(*keys).distinct()
+    return dedupe(accepted(tagged), keys)
 
 
 def clean_signal_rows(tagged: DataFrame) -> DataFrame:
@@ -140,8 +142,7 @@ def in_ranges(slot: Column, ranges: Sequence[tuple[int, int]]) -> Column:
 
 def segment_dwell(presence: DataFrame, ranges: Sequence[tuple[int, int]] = NIGHT_RANGES) -> DataFrame:
     """Presence rows per (phone, x, y) whose slot lies in any range."""
-    return (presence.filter(in_ranges(F.col("slot"), ranges))
-            .groupBy("phone", "x", "y").agg(F.count("*").alias("n")))
+    return count_rows(presence.filter(in_ranges(F.col("slot"), ranges)), ["phone", "x", "y"])
 
 
 def parse_dwell(dwell_lines: DataFrame) -> DataFrame:
@@ -151,8 +152,9 @@ def parse_dwell(dwell_lines: DataFrame) -> DataFrame:
     key splitting into exactly three pieces).  x and y are 32-bit and n a
     64-bit integer of an optional sign and ASCII digits.
     """
-    df = dwell_lines.select("file", "pos", "line", java_width(F.col("line"), TAB).alias("width"),
-                            split_all(F.col("line"), TAB).alias("f"))
+    line = F.col("line")
+    df = dwell_lines.select("file", "pos", "line", java_width(line, TAB).alias("width"),
+                            F.array(*[field_of(line, TAB, i) for i in range(4)]).alias("f"))
     df = df.withColumn("k", F.split(field("f", 0), "_", -1))
     plain = F.col("width") == 4
     two = (F.col("width") == 2) & (F.size("k") == 3)
@@ -178,10 +180,8 @@ def merge_dwell(*dwell: DataFrame) -> DataFrame:
     the same run twice counts it twice.  Sums are 64-bit; with ANSI mode an
     overflow fails the job instead of wrapping.
     """
-    rows = dwell[0].select("phone", "x", "y", "n")
-    for d in dwell[1:]:
-        rows = rows.unionByName(d.select("phone", "x", "y", "n"))
-    return rows.groupBy("phone", "x", "y").agg(F.sum("n").alias("n"))
+    rows = union_inputs(*[d.select("phone", "x", "y", "n") for d in dwell])
+    return sum_measures(rows, ["phone", "x", "y"], ["n"])
 
 
 def _ranking() -> Window:

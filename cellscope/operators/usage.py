@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.fields import TAB, field, java_width, split_all, strict_date, strict_int
+from cellscope.functions.fields import TAB, field_of, java_width, split_all, strict_date, strict_int
 from cellscope.operators.joins import bounded_broadcast
+from cellscope.operators.relational import union_inputs
 from cellscope.sources.dictionaries import UNKNOWN_REGION
 
 # Reasons a usage line is rejected, in the order the checks run.
@@ -34,17 +35,18 @@ def parse_usage(lines: DataFrame, source: str | None = None) -> DataFrame:
     digits; the day is a real calendar date written as ``yyyyMMdd``; the
     attributes are fields 5 onward (an empty array when there are none).
     """
-    df = lines.select("line", java_width(F.col("line"), TAB).alias("width"),
-                      split_all(F.col("line"), TAB).alias("f"))
+    line = F.col("line")
+    df = lines.select("line", java_width(line, TAB).alias("width"))
     df = df.select(
         "width",
-        field("f", 0).alias("phone"),
-        strict_date(field("f", 1), "yyyyMMdd").alias("day"),
-        field("f", 2).alias("category"),
-        strict_int(field("f", 3), bits=64, plus_sign=False).alias("times"),
-        strict_int(field("f", 4), bits=64, plus_sign=False).alias("flows"),
-        F.when(F.col("width") >= USAGE_MIN_WIDTH,
-               F.slice("f", USAGE_MIN_WIDTH + 1, F.col("width") - USAGE_MIN_WIDTH)).alias("attrs"))
+        field_of(line, TAB, 0).alias("phone"),
+        strict_date(field_of(line, TAB, 1), "yyyyMMdd").alias("day"),
+        field_of(line, TAB, 2).alias("category"),
+        strict_int(field_of(line, TAB, 3), bits=64, plus_sign=False).alias("times"),
+        strict_int(field_of(line, TAB, 4), bits=64, plus_sign=False).alias("flows"),
+        F.when(F.col("width") > USAGE_MIN_WIDTH,
+               F.slice(split_all(line, TAB), USAGE_MIN_WIDTH + 1, F.col("width") - USAGE_MIN_WIDTH))
+        .when(F.col("width") == USAGE_MIN_WIDTH, F.array().cast("array<string>")).alias("attrs"))
     reason = (F.when(F.col("width") < USAGE_MIN_WIDTH, USAGE_REASONS[0])
               .when(F.col("times").isNull() | F.col("flows").isNull(), USAGE_REASONS[1])
               .when(F.col("day").isNull(), USAGE_REASONS[2]))
@@ -66,9 +68,7 @@ def merge_usage(*usage: DataFrame) -> DataFrame:
     the latest day, ties going to the greatest list (element by element, a
     proper prefix smaller).
     """
-    rows = usage[0].select(*USAGE_COLUMNS)
-    for u in usage[1:]:
-        rows = rows.unionByName(u.select(*USAGE_COLUMNS))
+    rows = union_inputs(*[u.select(*USAGE_COLUMNS) for u in usage])
     agg = rows.groupBy("phone", "category").agg(
         F.sum("times").alias("times"), F.sum("flows").alias("flows"),
         F.max(F.struct("day", "attrs")).alias("last"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.fields import TAB, field, java_width, split_all, split_first, strict_int
+from cellscope.functions.fields import TAB, field_of, java_width, split_first, strict_int
 
 # Reasons a station dictionary line cannot be used, in the order checked.
 STATION_REASONS = ("COL_COUNT_ERROR", "KEY_FORMAT_ERROR", "GRID_FORMAT_ERROR")
@@ -27,10 +27,11 @@ def station_lines(station_grid: DataFrame) -> DataFrame:
     containing ``_`` and a grid ``f1`` of the form ``x_y`` with two 32-bit
     integers; further fields are ignored.  ``reason`` is null when usable.
     """
-    df = station_grid.select("lineno", "line", java_width(F.col("line"), TAB).alias("width"),
-                             split_all(F.col("line"), TAB).alias("f"))
-    grid = F.regexp_extract(field("f", 1), r"^([+-]?[0-9]+)_([+-]?[0-9]+)\z", 0)
-    df = df.select("lineno", "line", "width", field("f", 0).alias("key"), grid.alias("g"))
+    line = F.col("line")
+    df = station_grid.select("lineno", "line", java_width(line, TAB).alias("width"),
+                             field_of(line, TAB, 0).alias("key"), field_of(line, TAB, 1).alias("g1"))
+    grid = F.regexp_extract(F.col("g1"), r"^([+-]?[0-9]+)_([+-]?[0-9]+)\z", 0)
+    df = df.select("lineno", "line", "width", "key", grid.alias("g"))
     df = df.select("lineno", "line", "width", "key",
                    strict_int(F.substring_index("g", "_", 1)).alias("x"),
                    strict_int(F.substring_index("g", "_", -1)).alias("y"))
@@ -70,19 +71,40 @@ def station_key_conflicts(station_grid: DataFrame) -> DataFrame:
                     F.col("w.x").alias("final_x"), F.col("w.y").alias("final_y")))
 
 
+def lookup_lines(lines: DataFrame, sep: str, fields: dict[str, int], min_width: int) -> DataFrame:
+    """Dictionary lines of at least ``min_width`` fields, with the named fields and ``lineno``."""
+    line = F.col("line")
+    df = lines.select("lineno", "line", java_width(line, sep).alias("width"))
+    return (df.filter(F.col("width") >= min_width)
+            .select(*[field_of(line, sep, i).alias(name) for name, i in fields.items()], "lineno"))
+
+
+def resolve_lookup(lines: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row per ``key`` with the ``values`` and ``lineno`` of its last line.
+
+    A ``groupBy`` with ``max_by(lineno)``: no line order has to survive a
+    shuffle, and the map side keeps one candidate per key.
+    """
+    best = F.max_by(F.struct(*values, "lineno"), F.col("lineno"))
+    return (lines.groupBy(key).agg(best.alias("w"))
+            .select(key, *[F.col(f"w.{v}").alias(v) for v in values], F.col("w.lineno").alias("lineno")))
+
+
+def read_lookup(lines: DataFrame, sep: str, key_field: int, value_fields: dict[str, int],
+                min_width: int, key: str = "key") -> DataFrame:
+    """Resolve a delimited dictionary file: the last line wins for a repeated key."""
+    usable = lookup_lines(lines, sep, {key: key_field, **value_fields}, min_width)
+    return resolve_lookup(usable, key, list(value_fields))
+
+
 def region_lines(prefix_region: DataFrame) -> DataFrame:
     """Region dictionary lines with at least four fields: ``prefix, region, lineno``."""
-    df = prefix_region.select("lineno", java_width(F.col("line"), TAB).alias("width"),
-                              split_all(F.col("line"), TAB).alias("f"))
-    return (df.filter(F.col("width") >= 4)
-            .select(field("f", 3).alias("prefix"), field("f", 1).alias("region"), "lineno"))
+    return lookup_lines(prefix_region, TAB, {"prefix": 3, "region": 1}, 4)
 
 
 def region_dictionary(prefix_region: DataFrame) -> DataFrame:
     """One row per prefix with the region of its highest-numbered line."""
-    best = F.max_by(F.struct("region", "lineno"), F.col("lineno"))
-    return (region_lines(prefix_region).groupBy("prefix").agg(best.alias("w"))
-            .select("prefix", F.col("w.region").alias("region"), F.col("w.lineno").alias("lineno")))
+    return resolve_lookup(region_lines(prefix_region), "prefix", ["region"])
 
 
 def region_dictionary_skipped(prefix_region: DataFrame) -> DataFrame:

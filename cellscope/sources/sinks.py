@@ -50,6 +50,15 @@ def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_json_records(df: DataFrame, path: str, trailing_comma: bool = False,
+                       column: str = "json") -> None:
+    """JSON objects one per line; ``trailing_comma`` writes the old ``{...},`` + CRLF format."""
+    if trailing_comma:
+        write_lines(df.select(F.concat(F.col(column), F.lit(",")).alias("line")), path, "line", "\r\n")
+    else:
+        write_json_lines(df, path, column)
+
+
 def write_lines(df: DataFrame, path: str, column: str, line_sep: str = "\n") -> None:
     """Write one text column as lines with the given line end."""
     (df.select(F.col(column).alias("value")).write.mode("errorifexists")

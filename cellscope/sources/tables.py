@@ -37,6 +37,11 @@ DICTIONARIES = {
 }
 SEPARATORS = {**FEEDS, **DICTIONARIES}
 
+# Column layout of the two kinds of line table.  Giving it to the reader
+# spares a schema-inference job per read.
+FEED_SCHEMA = "file string, pos bigint, line string"
+DICTIONARY_SCHEMA = "lineno bigint, line string"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the line table ``name`` stored as ``<root>/<name>.parquet``.
@@ -44,7 +49,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Growing feeds are spread over the cluster when they arrive in fewer
     splits than it has cores (see ``spread``).
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = FEED_SCHEMA if name in FEEDS else DICTIONARY_SCHEMA if name in DICTIONARIES else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return spread(df) if name in FEEDS else df
 
 
@@ -70,11 +77,14 @@ class LineTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SEPARATORS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in SEPARATORS:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
 
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str],
@@ -95,6 +105,17 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str],
                      F.col("value").alias("line"))
 
 
+def read_delimited(spark: SparkSession, paths: str | Iterable[str], sep: str) -> DataFrame:
+    """Read delimited text files as ``file, pos, line, width, fields``.
+
+    Fields follow Java ``String.split`` on the regex ``sep``: no header,
+    quoting or escaping, and trailing empty fields vanish.
+    """
+    from cellscope.operators.relational import with_fields
+
+    return with_fields(read_text_lines(spark, paths), sep)
+
+
 def day_paths(root: str, start: dt.date, end: dt.date) -> list[str]:
     """The ``root/yyyy/MM/dd`` directories of an inclusive day range."""
     days = (end - start).days
