@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.fields import java_width
+from cellscope.operators.joins import bounded_broadcast
 
 
 def width_profile(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -37,6 +38,8 @@ def duplicate_lines(lines: DataFrame, min_copies: int = 2) -> DataFrame:
     hashed = lines.select("line", F.xxhash64("line").alias("h"))
     repeated = (hashed.groupBy("h").agg(F.count("*").alias("c"))
                 .filter(F.col("c") >= min_copies).select("h"))
-    candidates = hashed.join(repeated, on="h", how="left_semi")
+    # The repeated hashes are broadcast when their count is within the bound,
+    # so the lines are filtered where they are read and only candidates move.
+    candidates = hashed.join(bounded_broadcast(repeated), on="h", how="left_semi")
     return (candidates.groupBy("line").agg(F.count("*").alias("copies"))
             .filter(F.col("copies") >= min_copies))
