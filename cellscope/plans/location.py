@@ -14,7 +14,8 @@ from cellscope.functions.timeparts import event_day
 from cellscope.operators import location as loc
 from cellscope.operators import mobility
 from cellscope.operators.components import grid_regions
-from cellscope.sources.dictionaries import station_dictionary
+from cellscope.operators.usage import attach_region
+from cellscope.sources.dictionaries import region_dictionary, station_dictionary
 from cellscope.session import checkpoint_root
 from cellscope.sources.tables import LineTables
 
@@ -206,3 +207,19 @@ def late_signal_report(spark: SparkSession, root: str) -> DataFrame:
         event_day(F.col("time_text")).alias("event_day"))
     return (rows.filter(F.col("event_day").isNotNull() & (F.col("dir_day") != F.col("event_day")))
             .groupBy("dir_day", "event_day").agg(F.count("*").alias("n")))
+
+
+def visitor_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers seen in the signalling feed and their accepted lines, per home region.
+
+    Accepted lines are first counted per phone (a partial count per task, so
+    a very busy number costs one row per task); the region lookup then runs
+    on one row per phone.
+    """
+    t = LineTables(spark, root)
+    per_phone = (loc.accepted(_signals(spark, root)).groupBy("phone")
+                 .agg(F.count("*").alias("signals")))
+    with_region = attach_region(per_phone, region_dictionary(t.prefix_region),
+                                regions_bound=t.prefix_region)
+    return with_region.groupBy("region").agg(F.count("*").alias("subscribers"),
+                                             F.sum("signals").alias("signals"))

@@ -1,7 +1,7 @@
 """DuckDB reference SQL for the location queries (see ``sql_parts``)."""
 
-from cellscope.plans.sql_parts import (DWELL, NIGHT, OFFICE, PRESENCE, PRESENCE_DAILY, SIGNALS,
-                                       STATIONS, dir_day, dominant, dwell_in, with_)
+from cellscope.plans.sql_parts import (DWELL, NIGHT, OFFICE, PRESENCE, PRESENCE_DAILY, REGIONS,
+                                       SIGNALS, STATIONS, dir_day, dominant, dwell_in, with_)
 
 _SIG = (STATIONS, SIGNALS)
 
@@ -104,3 +104,9 @@ GROUP BY 1, 2"""
 DUPLICATE_SIGNAL_LINES_SQL = """
 SELECT line, count(*) AS copies FROM signal_log GROUP BY line HAVING count(*) >= 2"""
 
+
+VISITOR_REGIONS_SQL = with_(*_SIG, REGIONS) + """
+SELECT coalesce(r.region, '未知') AS region, count(DISTINCT s.phone) AS subscribers, count(*) AS signals
+FROM sg_tag s LEFT JOIN regions r
+  ON length(s.phone) >= 7 AND length(r.prefix) = 7 AND substr(s.phone, 1, 7) = r.prefix
+WHERE s.reason IS NULL GROUP BY 1"""
