@@ -18,10 +18,36 @@ PIPE = r"\|"
 TAB = "\t"
 
 
+class Sql(str):
+    """SQL expression text, composed as text and turned into one ``Column`` at the end.
+
+    Building an expression through ``F.expr`` costs one call into the JVM,
+    where the same expression built node by node from ``Column`` objects
+    costs one call per node; plan construction of the parsing steps is
+    dominated by those calls.
+    """
+
+
 def _col(c: Column | str) -> Column:
+    if isinstance(c, Sql):
+        return F.expr(c)
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_text(c: Column | str) -> str | None:
+    """SQL text of a column name or ``Sql`` value; None for a ``Column``."""
+    if isinstance(c, Sql):
+        return f"({c})"
+    if isinstance(c, str):
+        return "`" + c.replace("`", "``") + "`"
+    return None
+
+
+def sql_literal(s: str) -> str:
+    """A Spark SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 _REGEX_META = set(".^$*+?()[]{}|\\")
 
 
@@ -52,8 +78,14 @@ def java_width(line: Column | str, sep: str) -> Column:
     (``\\z`` is the true end of input in Java regex, where ``$`` would also
     match before a final line terminator.)
     """
-    line = _col(line)
     ch = literal_separator(sep)
+    ref = sql_text(line)
+    if ch is not None and ref is not None:
+        q = sql_literal(ch)
+        t = f"trim(TRAILING {q} FROM {ref})"
+        return F.expr(f"CASE WHEN {ref} = '' THEN 1 WHEN {t} = '' THEN 0 "
+                      f"ELSE length({t}) - length(replace({t}, {q}, '')) + 1 END")
+    line = _col(line)
     if ch is not None:
         trimmed = F.rtrim(line, F.lit(ch))
         seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(ch), F.lit("")))
@@ -72,12 +104,21 @@ def field_of(line: Column | str, sep: str, i: int) -> Column:
     callers check the width first.
     """
     ch = literal_separator(sep)
+    ref = sql_text(line)
+    if ch is not None and ref is not None:
+        return F.expr(field_sql(line, sep, i))
     line = _col(line)
     if ch is None:
         return F.get(split_all(line, sep), i)
     return F.substring_index(F.substring_index(line, ch, i + 1), ch, -1)
 
 
+def field_sql(line: str, sep: str, i: int) -> Sql:
+    """SQL text of ``field_of`` for a column name and a one-character separator."""
+    q = sql_literal(literal_separator(sep))
+    return Sql(f"substring_index(substring_index({sql_text(line)}, {q}, {i + 1}), {q}, -1)")
+
+
 def split_fields(line: Column | str, sep: str) -> Column:
     """The fields of a Java ``String.split`` of ``line`` on the regex ``sep``."""
     return F.slice(split_all(line, sep), 1, java_width(line, sep))
@@ -96,6 +137,9 @@ def width(fields: Column | str) -> Column:
 def is_ascii_digits(c: Column | str, n: int | None = None) -> Column:
     """True when the text is ASCII digits only (exactly ``n`` of them if given)."""
     pattern = r"^[0-9]+\z" if n is None else f"^[0-9]{{{n}}}\\z"
+    ref = sql_text(c)
+    if ref is not None:
+        return F.expr(f"{ref} RLIKE {sql_literal(pattern)}")
     return _col(c).rlike(pattern)
 
 
@@ -107,8 +151,12 @@ def strict_int(c: Column | str, bits: int = 32, plus_sign: bool = True) -> Colum
     ``plus_sign=False`` only a leading ``-`` is accepted.
     """
     sign = "[+-]?" if plus_sign else "-?"
-    text = F.regexp_extract(_col(c), f"^({sign}[0-9]+)\\z", 1)
-    return text.try_cast("bigint" if bits == 64 else "int")
+    pattern = f"^({sign}[0-9]+)\\z"
+    target = "bigint" if bits == 64 else "int"
+    ref = sql_text(c)
+    if ref is not None:
+        return F.expr(f"try_cast(regexp_extract({ref}, {sql_literal(pattern)}, 1) AS {target})")
+    return F.regexp_extract(_col(c), pattern, 1).try_cast(target)
 
 
 def strict_date(c: Column | str, fmt: str) -> Column:
@@ -118,13 +166,19 @@ def strict_date(c: Column | str, fmt: str) -> Column:
     format's digits and dashes, and the date must exist.
     """
     pattern = {"yyyyMMdd": r"^([0-9]{8})\z", "yyyy-MM-dd": r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z"}[fmt]
+    ref = sql_text(c)
+    if ref is not None:
+        return F.expr(f"try_to_date(regexp_extract({ref}, {sql_literal(pattern)}, 1), {sql_literal(fmt)})")
     return F.try_to_date(F.regexp_extract(_col(c), pattern, 1), fmt)
 
 
 def directory_day(path: Column | str) -> Column:
     """Date of the ``yyyy/MM/dd`` directory a file sits in, or null."""
-    ymd = F.regexp_extract(_col(path), r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z", 1)
-    return F.try_to_date(ymd, "yyyy/MM/dd")
+    pattern = r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z"
+    ref = sql_text(path)
+    if ref is not None:
+        return F.expr(f"try_to_date(regexp_extract({ref}, {sql_literal(pattern)}, 1), 'yyyy/MM/dd')")
+    return F.try_to_date(F.regexp_extract(_col(path), pattern, 1), "yyyy/MM/dd")
 
 
 def join_key(*cols: Column | str, sep: str = "_") -> Column:

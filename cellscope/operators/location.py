@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.fields import (PIPE, TAB, field, field_of, is_ascii_digits, java_width,
-                                        join_key, strict_int)
+                                        join_key, sql_literal, strict_int)
 from cellscope.functions.timeparts import event_day, event_time, time_slot
 from cellscope.operators.joins import bounded_broadcast
 from cellscope.operators.relational import count_rows, dedupe, sum_measures, union_inputs
@@ -52,15 +52,29 @@ def parse_signals(signals: DataFrame) -> DataFrame:
     cut out of the line up to its position (all checks demand the full width
     first), so a multi-kilobyte tail is never split into pieces.
     """
-    line = F.col("line")
+    line = "line"
     return signals.select("file", "pos", "line", java_width(line, PIPE).alias("width"),
                           field_of(line, PIPE, 1).alias("time_text"),
                           field_of(line, PIPE, 2).alias("phone"),
                           field_of(line, PIPE, 3).alias("lac"), field_of(line, PIPE, 4).alias("ci"))
 
 
-def phone_checks(width_col: Column, phone: Column, expected_width: int = SIGNAL_WIDTH) -> Column:
+def phone_checks_sql(width_col: str = "width", phone: str = "phone",
+                     expected_width: int = SIGNAL_WIDTH) -> str:
+    """SQL CASE branches of the width and phone checks, in their order."""
+    return (f"WHEN {width_col} <> {expected_width} THEN '{SIGNAL_REASONS[0]}' "
+            f"WHEN length({phone}) <> {PHONE_LENGTH} THEN '{SIGNAL_REASONS[1]}' "
+            f"WHEN NOT ({phone} RLIKE {sql_literal(f'^[0-9]{{{PHONE_LENGTH}}}' + chr(92) + 'z')}) "
+            f"THEN '{SIGNAL_REASONS[2]}' ")
+
+
+def phone_checks(width_col: Column | str, phone: Column | str,
+                 expected_width: int = SIGNAL_WIDTH) -> Column:
     """Reason of the first failing width or phone check, null when both pass."""
+    if isinstance(width_col, str) and isinstance(phone, str):
+        return F.expr(f"CASE {phone_checks_sql(width_col, phone, expected_width)}END")
+    width_col = F.col(width_col) if isinstance(width_col, str) else width_col
+    phone = F.col(phone) if isinstance(phone, str) else phone
     return (F.when(width_col != expected_width, SIGNAL_REASONS[0])
             .when(F.length(phone) != PHONE_LENGTH, SIGNAL_REASONS[1])
             .when(~is_ascii_digits(phone, PHONE_LENGTH), SIGNAL_REASONS[2]))
@@ -82,13 +96,12 @@ def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = Fa
     parsed = parse_signals(signals).withColumn("key", join_key("lac", "ci"))
     dim = bounded_broadcast(stations.select("key", "x", "y"), bound_by=stations_bound)
     df = parsed.join(dim, on="key", how="left").withColumn("slot", time_slot("time_text"))
-    time_bad = F.col("slot").isNull()
+    time_bad = "slot IS NULL"
     if per_day:
         df = df.withColumn("day", event_day("time_text"))
-        time_bad = time_bad | F.col("day").isNull()
-    reason = (phone_checks(F.col("width"), F.col("phone"))
-              .when(F.col("x").isNull(), SIGNAL_REASONS[3])
-              .when(time_bad, SIGNAL_REASONS[4]))
+        time_bad += " OR day IS NULL"
+    reason = F.expr(f"CASE {phone_checks_sql()}WHEN x IS NULL THEN '{SIGNAL_REASONS[3]}' "
+                    f"WHEN {time_bad} THEN '{SIGNAL_REASONS[4]}' END")
     return df.withColumn("reason", reason)
 
 
@@ -152,7 +165,7 @@ def parse_dwell(dwell_lines: DataFrame) -> DataFrame:
     key splitting into exactly three pieces).  x and y are 32-bit and n a
     64-bit integer of an optional sign and ASCII digits.
     """
-    line = F.col("line")
+    line = "line"
     df = dwell_lines.select("file", "pos", "line", java_width(line, TAB).alias("width"),
                             F.array(*[field_of(line, TAB, i) for i in range(4)]).alias("f"))
     df = df.withColumn("k", F.split(field("f", 0), "_", -1))

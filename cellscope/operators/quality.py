@@ -20,7 +20,7 @@ def width_profile(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """
     out = None
     for name, (lines, sep) in tables.items():
-        counts = (lines.select(java_width(F.col("line"), sep).alias("width"))
+        counts = (lines.select(java_width("line", sep).alias("width"))
                   .groupBy("width").agg(F.count("*").alias("n"))
                   .select(F.lit(name).alias("table_name"), "width", "n"))
         out = counts if out is None else out.unionByName(counts)

@@ -21,7 +21,7 @@ from cellscope.operators.joins import bounded_broadcast
 
 def with_fields(lines: DataFrame, sep: str, line_col: str = "line") -> DataFrame:
     """Add ``width`` (Java split semantics) and ``fields`` (the split array)."""
-    line = F.col(line_col)
+    line = line_col
     return lines.withColumn("width", java_width(line, sep)).withColumn(
         "fields", F.slice(split_all(line, sep), 1, F.col("width")))
 
@@ -45,7 +45,7 @@ def project_fields(lines: DataFrame, sep: str, schema: Mapping[str, tuple[int, s
     ASCII digits, anything else becomes null.  ``tail_from`` packs the fields
     from that position on into an array column.
     """
-    line = F.col(line_col)
+    line = line_col
     cols = []
     for name, (pos, kind) in schema.items():
         text = field_of(line, sep, pos)
@@ -69,13 +69,13 @@ def filter_valid_phone(df: DataFrame, col: str = "phone", length: int = 11,
     """Keep rows whose phone has ``length`` characters (and only ASCII digits)."""
     cond = F.length(col) == length
     if numeric:
-        cond = cond & is_ascii_digits(F.col(col), length)
+        cond = cond & is_ascii_digits(col, length)
     return df.filter(cond)
 
 
 def with_time_slot(df: DataFrame, col: str = "event_time", slot_col: str = "slot") -> DataFrame:
     """Add the half hour of the day read from raw event-time text (null if unreadable)."""
-    return df.withColumn(slot_col, time_slot(F.col(col)))
+    return df.withColumn(slot_col, time_slot(col))
 
 
 def attach_grid(df: DataFrame, stations: DataFrame, lac: str = "lac", ci: str = "ci",

@@ -18,7 +18,7 @@ STATION_LIST_WIDTH = 9
 
 def _fields(lines: DataFrame, expected: int, upto: int) -> DataFrame:
     """Lines of exactly ``expected`` fields, with fields ``0..upto`` as array ``f``."""
-    line = F.col("line")
+    line = "line"
     df = lines.select(java_width(line, TAB).alias("width"),
                       F.array(*[field_of(line, TAB, i) for i in range(upto + 1)]).alias("f"))
     return df.filter(F.col("width") == expected)

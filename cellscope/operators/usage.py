@@ -35,7 +35,7 @@ def parse_usage(lines: DataFrame, source: str | None = None) -> DataFrame:
     digits; the day is a real calendar date written as ``yyyyMMdd``; the
     attributes are fields 5 onward (an empty array when there are none).
     """
-    line = F.col("line")
+    line = "line"
     df = lines.select("line", java_width(line, TAB).alias("width"))
     df = df.select(
         "width",

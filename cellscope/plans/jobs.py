@@ -136,7 +136,7 @@ def run_count_by_columns(lines: DataFrame, out: str, sep: str, width: int,
     """
     agg.check_positions(keys, width, 1)
     lines, obs = observe_reasons(
-        lines.withColumn("reason", F.when(agg.java_width(F.col("line"), sep) != width,
+        lines.withColumn("reason", F.when(agg.java_width("line", sep) != width,
                                           agg.COUNT_WIDTH_REASON)),
         [agg.COUNT_WIDTH_REASON], "count_rejects")
     counts, _ = agg.count_by_columns(lines, sep, width, keys)

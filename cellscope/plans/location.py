@@ -180,7 +180,7 @@ def anchor_stability(spark: SparkSession, root: str) -> DataFrame:
 def subscriber_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """First and last readable signalling time per subscriber."""
     tagged = _signals(spark, root, per_day=True)
-    readable = tagged.filter(loc.phone_checks(F.col("width"), F.col("phone")).isNull()
+    readable = tagged.filter(loc.phone_checks("width", "phone").isNull()
                              & F.col("slot").isNotNull() & F.col("day").isNotNull())
     rows = loc.clean_signal_rows(readable.withColumn("reason", F.lit(None)))
     return rows.groupBy("phone").agg(F.min("event_time").alias("first_seen"),
@@ -190,7 +190,7 @@ def subscriber_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_signal_volume(spark: SparkSession, root: str) -> DataFrame:
     """Lines received, accepted and distinct accepted subscribers per day directory."""
-    tagged = _signals(spark, root).withColumn("day", directory_day(F.col("file")))
+    tagged = _signals(spark, root).withColumn("day", directory_day("file"))
     ok = F.col("reason").isNull()
     per_phone = tagged.groupBy("day", "phone").agg(
         F.count("*").alias("lines"), F.count_if(ok).alias("accepted"))
@@ -203,7 +203,7 @@ def late_signal_report(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed lines filed under a day other than their event day."""
     parsed = loc.parse_signals(LineTables(spark, root).signal_log)
     rows = parsed.filter(F.col("width") == loc.SIGNAL_WIDTH).select(
-        directory_day(F.col("file")).alias("dir_day"),
+        directory_day("file").alias("dir_day"),
         event_day(F.col("time_text")).alias("event_day"))
     return (rows.filter(F.col("event_day").isNotNull() & (F.col("dir_day") != F.col("event_day")))
             .groupBy("dir_day", "event_day").agg(F.count("*").alias("n")))

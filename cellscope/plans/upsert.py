@@ -28,7 +28,7 @@ def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
     stop); calling again resumes.  Returns the current table.
     """
     table.merge(BASE_UNIT, us.accepted_usage(us.parse_usage(history)))
-    dated = delta.withColumn("dir_day", directory_day(F.col("file")))
+    dated = delta.withColumn("dir_day", directory_day("file"))
     # One row per day directory: bounded by the number of days in the feed.
     days = sorted(r.dir_day for r in dated.select("dir_day").distinct().collect()
                   if r.dir_day is not None)

@@ -27,7 +27,7 @@ def station_lines(station_grid: DataFrame) -> DataFrame:
     containing ``_`` and a grid ``f1`` of the form ``x_y`` with two 32-bit
     integers; further fields are ignored.  ``reason`` is null when usable.
     """
-    line = F.col("line")
+    line = "line"
     df = station_grid.select("lineno", "line", java_width(line, TAB).alias("width"),
                              field_of(line, TAB, 0).alias("key"), field_of(line, TAB, 1).alias("g1"))
     grid = F.regexp_extract(F.col("g1"), r"^([+-]?[0-9]+)_([+-]?[0-9]+)\z", 0)
@@ -73,7 +73,7 @@ def station_key_conflicts(station_grid: DataFrame) -> DataFrame:
 
 def lookup_lines(lines: DataFrame, sep: str, fields: dict[str, int], min_width: int) -> DataFrame:
     """Dictionary lines of at least ``min_width`` fields, with the named fields and ``lineno``."""
-    line = F.col("line")
+    line = "line"
     df = lines.select("lineno", "line", java_width(line, sep).alias("width"))
     return (df.filter(F.col("width") >= min_width)
             .select(*[field_of(line, sep, i).alias(name) for name, i in fields.items()], "lineno"))
@@ -109,7 +109,7 @@ def region_dictionary(prefix_region: DataFrame) -> DataFrame:
 
 def region_dictionary_skipped(prefix_region: DataFrame) -> DataFrame:
     """Region dictionary lines skipped for having fewer than four fields."""
-    return (prefix_region.select("lineno", "line", java_width(F.col("line"), TAB).alias("width"))
+    return (prefix_region.select("lineno", "line", java_width("line", TAB).alias("width"))
             .filter(F.col("width") < 4))
 
 
