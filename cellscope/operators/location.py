@@ -23,8 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.fields import (PIPE, TAB, field, field_of, is_ascii_digits, java_width,
-                                        join_key, sql_literal, strict_int)
+from cellscope.functions.fields import (PIPE, TAB, field_of, field_sql, is_ascii_digits,
+                                        java_width, join_key, sql_literal, strict_int)
 from cellscope.functions.timeparts import event_day, event_time, time_slot
 from cellscope.operators.joins import bounded_broadcast
 from cellscope.operators.relational import count_rows, dedupe, sum_measures, union_inputs
@@ -165,25 +165,23 @@ def parse_dwell(dwell_lines: DataFrame) -> DataFrame:
     key splitting into exactly three pieces).  x and y are 32-bit and n a
     64-bit integer of an optional sign and ASCII digits.
     """
-    line = "line"
-    df = dwell_lines.select("file", "pos", "line", java_width(line, TAB).alias("width"),
-                            F.array(*[field_of(line, TAB, i) for i in range(4)]).alias("f"))
-    df = df.withColumn("k", F.split(field("f", 0), "_", -1))
-    plain = F.col("width") == 4
-    two = (F.col("width") == 2) & (F.size("k") == 3)
-    df = df.withColumn("shape", F.when(plain, 4).when(two, 2))
-    shape = F.col("shape")
-    phone = F.when(shape == 4, field("f", 0)).when(shape == 2, field("k", 0))
-    x_txt = F.when(shape == 4, field("f", 1)).when(shape == 2, field("k", 1))
-    y_txt = F.when(shape == 4, field("f", 2)).when(shape == 2, field("k", 2))
-    n_txt = F.when(shape == 4, field("f", 3)).when(shape == 2, field("f", 1))
-    df = df.select("file", "pos", "line", F.col("shape").isNotNull().alias("shape_ok"),
-                   phone.alias("phone"), strict_int(x_txt).alias("x"),
-                   strict_int(y_txt).alias("y"), strict_int(n_txt, bits=64).alias("n"))
-    reason = (F.when(~F.col("shape_ok"), DWELL_REASONS[0])
-              .when(F.col("x").isNull() | F.col("y").isNull() | F.col("n").isNull(),
-                    DWELL_REASONS[1]))
-    return df.withColumn("reason", reason).drop("shape_ok")
+    f = [field_sql("line", TAB, i) for i in range(4)]
+    width = java_width("line", TAB)
+    df = dwell_lines.select("file", "pos", "line", width.alias("width"),
+                            *[F.expr(x).alias(f"f{i}") for i, x in enumerate(f)])
+    df = df.withColumn("k", F.expr("split(f0, '_', -1)"))
+    shape = ("CASE WHEN width = 4 THEN 4 WHEN width = 2 AND size(k) = 3 THEN 2 END")
+    df = df.withColumn("shape", F.expr(shape))
+    pick = {"phone": ("f0", "k[0]"), "x_txt": ("f1", "k[1]"), "y_txt": ("f2", "k[2]"),
+            "n_txt": ("f3", "f1")}
+    df = df.select("file", "pos", "line", "shape", *[
+        F.expr(f"CASE shape WHEN 4 THEN {a} WHEN 2 THEN {b} END").alias(name)
+        for name, (a, b) in pick.items()])
+    df = df.select("file", "pos", "line", "shape", "phone", strict_int("x_txt").alias("x"),
+                   strict_int("y_txt").alias("y"), strict_int("n_txt", bits=64).alias("n"))
+    reason = F.expr(f"CASE WHEN shape IS NULL THEN '{DWELL_REASONS[0]}' "
+                    f"WHEN x IS NULL OR y IS NULL OR n IS NULL THEN '{DWELL_REASONS[1]}' END")
+    return df.withColumn("reason", reason).drop("shape")
 
 
 def merge_dwell(*dwell: DataFrame) -> DataFrame:

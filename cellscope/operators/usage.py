@@ -44,12 +44,12 @@ def parse_usage(lines: DataFrame, source: str | None = None) -> DataFrame:
         field_of(line, TAB, 2).alias("category"),
         strict_int(field_of(line, TAB, 3), bits=64, plus_sign=False).alias("times"),
         strict_int(field_of(line, TAB, 4), bits=64, plus_sign=False).alias("flows"),
-        F.when(F.col("width") > USAGE_MIN_WIDTH,
-               F.slice(split_all(line, TAB), USAGE_MIN_WIDTH + 1, F.col("width") - USAGE_MIN_WIDTH))
-        .when(F.col("width") == USAGE_MIN_WIDTH, F.array().cast("array<string>")).alias("attrs"))
-    reason = (F.when(F.col("width") < USAGE_MIN_WIDTH, USAGE_REASONS[0])
-              .when(F.col("times").isNull() | F.col("flows").isNull(), USAGE_REASONS[1])
-              .when(F.col("day").isNull(), USAGE_REASONS[2]))
+        F.expr(f"CASE WHEN width > {USAGE_MIN_WIDTH} THEN slice(split(line, '\\t', -1), "
+               f"{USAGE_MIN_WIDTH + 1}, width - {USAGE_MIN_WIDTH}) "
+               f"WHEN width = {USAGE_MIN_WIDTH} THEN CAST(array() AS ARRAY<STRING>) END").alias("attrs"))
+    reason = F.expr(f"CASE WHEN width < {USAGE_MIN_WIDTH} THEN '{USAGE_REASONS[0]}' "
+                    f"WHEN times IS NULL OR flows IS NULL THEN '{USAGE_REASONS[1]}' "
+                    f"WHEN day IS NULL THEN '{USAGE_REASONS[2]}' END")
     df = df.withColumn("reason", reason)
     if source is not None:
         df = df.withColumn("source", F.lit(source))
