@@ -23,7 +23,8 @@ from cellscope.sources.tables import LineTables
 HOTSPOT_MIN_SUBSCRIBERS = 3
 
 
-def _signals(spark: SparkSession, root: str, per_day: bool = False) -> DataFrame:
+def validated_signals(spark: SparkSession, root: str, per_day: bool = False) -> DataFrame:
+    """Every signalling line of ``root`` tagged with grid, slot (and day) and reason."""
     t = LineTables(spark, root)
     return loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), per_day,
                                 stations_bound=t.station_grid)
@@ -59,12 +60,12 @@ def grid_presence_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected signalling lines by the first check they fail."""
-    return loc.reject_report(_signals(spark, root))
+    return loc.reject_report(validated_signals(spark, root))
 
 
 def unmatched_stations(spark: SparkSession, root: str) -> DataFrame:
     """Stations named by otherwise valid lines but missing from the dictionary."""
-    tagged = _signals(spark, root)
+    tagged = validated_signals(spark, root)
     return (tagged.filter(F.col("reason") == loc.SIGNAL_REASONS[3])
             .groupBy("lac", "ci").agg(F.count("*").alias("n")))
 
@@ -72,15 +73,15 @@ def unmatched_stations(spark: SparkSession, root: str) -> DataFrame:
 def silent_stations(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary stations that no well-formed signalling line names."""
     t = LineTables(spark, root)
-    parsed = loc.parse_signals(t.signal_log).filter(F.col("width") == loc.SIGNAL_WIDTH)
+    parsed = loc.parsevalidated_signals(t.signal_log).filter(F.col("width") == loc.SIGNAL_WIDTH)
     named = parsed.select(F.concat("lac", F.lit("_"), "ci").alias("key")).distinct()
     dim = station_dictionary(t.station_grid)
     return dim.join(named, on="key", how="left_anti").select("lac", "ci", "x", "y")
 
 
-def clean_signals(spark: SparkSession, root: str) -> DataFrame:
+def cleanvalidated_signals(spark: SparkSession, root: str) -> DataFrame:
     """Typed accepted signalling rows (the quarantine is written by the job)."""
-    return loc.clean_signal_rows(_signals(spark, root, per_day=True))
+    return loc.clean_signal_rows(validated_signals(spark, root, per_day=True))
 
 
 def segment_dwell(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +161,7 @@ def grid_slot_density(spark: SparkSession, root: str) -> DataFrame:
 
 def station_slot_load(spark: SparkSession, root: str) -> DataFrame:
     """Accepted signalling lines per station and half-hour slot."""
-    return mobility.station_slot_load(loc.accepted(_signals(spark, root)))
+    return mobility.station_slot_load(loc.accepted(validated_signals(spark, root)))
 
 
 def grid_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +180,7 @@ def anchor_stability(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """First and last readable signalling time per subscriber."""
-    tagged = _signals(spark, root, per_day=True)
+    tagged = validated_signals(spark, root, per_day=True)
     readable = tagged.filter(loc.phone_checks("width", "phone").isNull()
                              & F.col("slot").isNotNull() & F.col("day").isNotNull())
     rows = loc.clean_signal_rows(readable.withColumn("reason", F.lit(None)))
@@ -190,7 +191,7 @@ def subscriber_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_signal_volume(spark: SparkSession, root: str) -> DataFrame:
     """Lines received, accepted and distinct accepted subscribers per day directory."""
-    tagged = _signals(spark, root).withColumn("day", directory_day("file"))
+    tagged = validated_signals(spark, root).withColumn("day", directory_day("file"))
     ok = F.col("reason").isNull()
     per_phone = tagged.groupBy("day", "phone").agg(
         F.count("*").alias("lines"), F.count_if(ok).alias("accepted"))
@@ -201,7 +202,7 @@ def daily_signal_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def late_signal_report(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed lines filed under a day other than their event day."""
-    parsed = loc.parse_signals(LineTables(spark, root).signal_log)
+    parsed = loc.parsevalidated_signals(LineTables(spark, root).signal_log)
     rows = parsed.filter(F.col("width") == loc.SIGNAL_WIDTH).select(
         directory_day("file").alias("dir_day"),
         event_day(F.col("time_text")).alias("event_day"))
@@ -217,7 +218,7 @@ def visitor_regions(spark: SparkSession, root: str) -> DataFrame:
     on one row per phone.
     """
     t = LineTables(spark, root)
-    per_phone = (loc.accepted(_signals(spark, root)).groupBy("phone")
+    per_phone = (loc.accepted(validated_signals(spark, root)).groupBy("phone")
                  .agg(F.count("*").alias("signals")))
     with_region = attach_region(per_phone, region_dictionary(t.prefix_region),
                                 regions_bound=t.prefix_region)

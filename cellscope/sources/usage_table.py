@@ -82,12 +82,3 @@ class UsageTable:
         merged = merge_usage(delta) if current is None else merge_usage(current, delta)
         self.commit(unit, merged)
 
-
-def read_version_rows(table: UsageTable) -> DataFrame:
-    """The current rows, or an empty usage frame before the first commit."""
-    current = table.current()
-    if current is not None:
-        return current
-    return table.spark.createDataFrame(
-        [], "phone string, day date, category string, times bigint, flows bigint, attrs array<string>")
-
