@@ -22,7 +22,7 @@ from cellscope.operators import usage as us
 from cellscope.sources import sinks
 from cellscope.sources.dictionaries import (region_dictionary, region_dictionary_skipped,
                                             station_dictionary, station_dictionary_rejects)
-from cellscope.sources.tables import LineTables, within_days
+from cellscope.sources.tables import LineTables, read_days, within_days
 
 
 def observe_reasons(tagged: DataFrame, reasons: Sequence[str], name: str,
@@ -128,6 +128,19 @@ def run_subscriber_activity(spark: SparkSession, root: str, out: str,
     return _counts(obs)
 
 
+def run_subscriber_activity_text(spark: SparkSession, online_root: str, out: str,
+                                 start: dt.date, end: dt.date) -> dict[str, int]:
+    """The same counts over raw text files below ``online_root/yyyy/MM/dd``.
+
+    Only the day directories of the range are listed and read.
+    """
+    parsed, obs = observe_reasons(agg.parse_activity(read_days(spark, online_root, start, end),
+                                                     start, end),
+                                  agg.ACTIVITY_REASONS, "online_text_rejects")
+    sinks.write_delimited(agg.subscriber_activity(parsed), out)
+    return _counts(obs)
+
+
 def run_count_by_columns(lines: DataFrame, out: str, sep: str, width: int,
                          keys: Sequence[int]) -> dict[str, int]:
     """Write ``key1,key2,...`` and the count as tab-separated text (keys 1-based).

@@ -82,3 +82,17 @@ def test_generic_steps(spark):
         ("a", dt.date(2024, 1, 3)), ("b", dt.date(2024, 1, 2))}
     assert {tuple(r) for r in rel.carry_columns(nums, ["k"], ["m"], ["d"]).collect()} == {("a", 2), ("b", 5)}
     assert rel.count_rows(rel.union_inputs(nums, nums), ["k"]).filter(F.col("k") == "a").first().n == 4
+
+
+def test_activity_job_over_raw_text_days(spark, out_dir):
+    from cellscope.plans import jobs
+
+    root = os.path.join(out_dir, "online")
+    # made-up location updates: two valid, one short phone, one day outside the range
+    _write(os.path.join(root, "2024/03/04/part-m-00000"), ["h|e|13000000001|1|2", "h|e|123|1|2"])
+    _write(os.path.join(root, "2024/03/05/part-m-00000"), ["h|e|13000000001|1|2"])
+    _write(os.path.join(root, "2024/03/20/part-m-00000"), ["h|e|13000000001|1|2"])
+    out = os.path.join(out_dir, "act")
+    counts = jobs.run_subscriber_activity_text(spark, root, out, dt.date(2024, 3, 4), dt.date(2024, 3, 17))
+    assert counts == {"lines": 3, "TEL_LEN_ERROR": 1}
+    assert [r.line for r in read_text_lines(spark, out).collect()] == ["13000000001\t2"]
