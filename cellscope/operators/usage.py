@@ -28,17 +28,18 @@ USAGE_COLUMNS = ["phone", "day", "category", "times", "flows", "attrs"]
 PREFIX_LENGTH = 7
 
 
-def parse_usage(lines: DataFrame, source: str | None = None) -> DataFrame:
+def parse_usage(lines: DataFrame, source: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type usage lines and tag each with its first failing check.
 
     Times and flows are 64-bit integers of an optional ``-`` and ASCII
     digits; the day is a real calendar date written as ``yyyyMMdd``; the
     attributes are fields 5 onward (an empty array when there are none).
+    ``keep`` names input columns carried through unchanged.
     """
     line = "line"
-    df = lines.select("line", java_width(line, TAB).alias("width"))
+    df = lines.select(*keep, "line", java_width(line, TAB).alias("width"))
     df = df.select(
-        "width",
+        *keep, "width",
         field_of(line, TAB, 0).alias("phone"),
         strict_date(field_of(line, TAB, 1), "yyyyMMdd").alias("day"),
         field_of(line, TAB, 2).alias("category"),

@@ -8,6 +8,8 @@ so no day is merged twice and none is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,23 @@ def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
                 stop_after: int | None = None) -> DataFrame:
     """Merge ``history`` (once) and then every delta day not yet committed.
 
-    ``stop_after`` merges at most that many days in this call (a planned
-    stop); calling again resumes.  Returns the current table.
+    The delta is parsed once and staged next to the table, partitioned by
+    its directory day, so each day's merge reads only that day's partition
+    instead of scanning the whole feed again.  ``stop_after`` merges at most
+    that many days in this call (a planned stop); calling again resumes.
+    Returns the current table.
     """
+    spark = table.spark
     table.merge(BASE_UNIT, us.accepted_usage(us.parse_usage(history)))
-    dated = delta.withColumn("dir_day", directory_day("file"))
-    # One row per day directory: bounded by the number of days in the feed.
-    days = sorted(r.dir_day for r in dated.select("dir_day").distinct().collect()
-                  if r.dir_day is not None)
     done = table.committed_units()
+    parsed = us.parse_usage(delta.withColumn("dir_day", directory_day("file")), keep=["dir_day"])
+    staged_path = f"{table.root}/staging/{uuid.uuid4().hex[:12]}"
+    (parsed.filter(F.col("reason").isNull()).select("dir_day", *us.USAGE_COLUMNS)
+     .write.mode("errorifexists").partitionBy("dir_day").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    # One row per day directory: bounded by the number of days in the feed.
+    days = sorted(r.dir_day for r in delta.select(directory_day("file").alias("dir_day"))
+                  .distinct().collect() if r.dir_day is not None)
     merged = 0
     for day in days:
         unit = day.isoformat()
@@ -40,8 +50,7 @@ def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        rows = us.accepted_usage(us.parse_usage(dated.filter(F.col("dir_day") == F.lit(day))))
-        table.merge(unit, rows)
+        table.merge(unit, staged.filter(F.col("dir_day") == F.lit(day)).select(*us.USAGE_COLUMNS))
         merged += 1
     return table.current()
 
