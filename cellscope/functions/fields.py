@@ -3,9 +3,12 @@
 All helpers return Spark ``Column`` objects built from built-in functions, so
 they run inside whole-stage code generation and never call Python per row.
 
-Each helper refers to its input once.  Catalyst inlines derived columns into
-the filters it pushes down, so an expression that used its input twice would
-double the parsing work (and the generated code) at every level of nesting.
+Catalyst inlines derived columns into every filter it pushes down, so parsing
+expressions are evaluated more than once per row; they are kept cheap: a
+field is cut out with ``substring_index`` up to its position (a long tail is
+never split), and the field count comes from string lengths.  Given a column
+name, a helper builds its expression as one SQL text (one call into the JVM);
+given a ``Column``, it builds it node by node.
 """
 
 from __future__ import annotations
