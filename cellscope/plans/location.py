@@ -224,3 +224,20 @@ def visitor_regions(spark: SparkSession, root: str) -> DataFrame:
                                 regions_bound=t.prefix_region)
     return with_region.groupBy("region").agg(F.count("*").alias("subscribers"),
                                              F.sum("signals").alias("signals"))
+
+
+def dwell_reducer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers of the dwell archive whose counts are all zero or negative.
+
+    These are the phones the busiest-grid job cannot rank (its
+    ``REDUCER_ERROR``), with their number of accepted lines and best count.
+    """
+    lines = loc.accepted(_dwell_lines(spark, root))
+    per_phone = lines.groupBy("phone").agg(F.count("*").alias("lines"), F.max("n").alias("best_n"))
+    return per_phone.filter(F.col("best_n") <= 0)
+
+
+def station_day_load(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted signalling lines per event day and station, late lines in their event day."""
+    return (loc.accepted(validated_signals(spark, root, per_day=True))
+            .groupBy("day", "lac", "ci").agg(F.count("*").alias("n")))

@@ -110,3 +110,10 @@ SELECT coalesce(r.region, '未知') AS region, count(DISTINCT s.phone) AS subscr
 FROM sg_tag s LEFT JOIN regions r
   ON length(s.phone) >= 7 AND length(r.prefix) = 7 AND substr(s.phone, 1, 7) = r.prefix
 WHERE s.reason IS NULL GROUP BY 1"""
+
+DWELL_REDUCER_REPORT_SQL = with_(DWELL) + """
+SELECT phone, count(*) AS lines, max(n) AS best_n FROM dw_tag WHERE reason IS NULL
+GROUP BY phone HAVING max(n) <= 0"""
+
+STATION_DAY_LOAD_SQL = with_(*_SIG) + """
+SELECT day, lac, ci, count(*) AS n FROM sg_tag WHERE reason_daily IS NULL GROUP BY day, lac, ci"""
