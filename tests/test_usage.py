@@ -58,3 +58,25 @@ def test_profile_idle_days_and_region(spark):
     prof = {r.phone: (r.idle_days, r.region) for r in
             us.usage_profile(merged, regions, dt.date(2024, 2, 1)).collect()}
     assert prof == {A: (12, "East"), B: (21, "未知"), "12345": (31, "未知")}
+
+
+def test_usage_table_ignores_an_uncommitted_version(spark, out_dir):
+    import os
+
+    from cellscope.sources.usage_table import UsageTable
+
+    root = os.path.join(out_dir, "table")
+    table = UsageTable(spark, root)
+    first = us.accepted_usage(us.parse_usage(lines_df(spark, [f"{A}\t20240110\tc1\t1\t1\tx"])))
+    table.merge("day-1", first)
+    # a merge that stopped after writing its version but before committing it
+    stray = us.accepted_usage(us.parse_usage(lines_df(spark, [f"{B}\t20240111\tc1\t9\t9"])))
+    stray.write.parquet(os.path.join(root, "versions", "v000001-stopped"))
+    again = UsageTable(spark, root)
+    assert [r.phone for r in again.current().collect()] == [A]
+    second = us.accepted_usage(us.parse_usage(lines_df(spark, [f"{A}\t20240112\tc1\t2\t2\ty"])))
+    again.merge("day-2", second)
+    again.merge("day-2", second)
+    rows = [(r.phone, r.times, r.attrs) for r in UsageTable(spark, root).current().collect()]
+    assert rows == [(A, 3, ["y"])]
+    assert UsageTable(spark, root).committed_units() == {"day-1", "day-2"}
