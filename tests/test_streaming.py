@@ -55,3 +55,16 @@ def test_usage_stream_merges_each_file_once(spark, out_dir):
                            us.accepted_usage(us.parse_usage(lines_df(spark, d1 + d2))))
     assert rows_of_spark(UsageTable(spark, table.root).current()) == rows_of_spark(batch)
     assert {r.reason: r.n for r in feeds.read_stream_rejects_total(spark, rej).collect()} == {"COL_COUNT_ERROR": 1}
+
+
+def test_presence_stream_over_raw_text_files(spark, out_dir):
+    stations = station_dictionary(dict_df(spark, ["47001_1\t10_20"]))
+    inc, out, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "out", "rej", "ckpt"))
+    day = os.path.join(inc, "2024", "03", "04")
+    os.makedirs(day)
+    with open(os.path.join(day, "part-m-00000"), "w", encoding="utf-8") as fh:
+        fh.write(f"h|e2024-03-04 10:10:00|{A}|47001|1|a|b|c|d\n\nh|e2024-03-04 10:40:00|{A}|9|9|a|b|c|d\n")
+    feeds.run_presence_stream(feeds.line_stream(spark, inc, fmt="text"), stations, out, rej, ckpt)
+    assert rows_of_spark(feeds.read_presence(spark, out)) == {(A, 10, 20, 20): 1}
+    assert {r.reason: r.n for r in feeds.read_rejects(spark, rej).collect()} == {
+        "COL_COUNT_ERROR": 1, "NOT_FOUND_LAC": 1}
