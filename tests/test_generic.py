@@ -1,4 +1,4 @@
-"""Generic count and sum, subscriber activity and station exports on small inputs."""
+"""Generic count and sum, subscriber activity and station exports on small made-up inputs."""
 
 import json
 
