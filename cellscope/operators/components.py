@@ -11,7 +11,7 @@ lineage short with reliable checkpoints in the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellscope.session import checkpoint_root
@@ -75,26 +75,31 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Order-free fingerprint of a set of distinct edges: its size and hash XOR."""
-    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return (row.n, row.h)
+def _materialize(edges: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+    """Checkpoint a distinct edge set and fingerprint it in the same job.
+
+    The fingerprint is the set's size and an XOR of 64-bit edge hashes,
+    gathered with ``observe`` while the checkpoint is written.
+    """
+    obs = Observation(name)
+    observed = edges.observe(obs, F.count(F.lit(1)).alias("n"),
+                             F.bit_xor(F.xxhash64("u", "v")).alias("h"))
+    done = observed.checkpoint()
+    metrics = obs.get
+    return done, (metrics["n"], metrics["h"])
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, label`` (smallest node of its component) for nodes with edges.
 
     Rounds stop when a round leaves the edge set unchanged, judged by its
-    size and an XOR of 64-bit edge hashes (one small aggregate per round).
+    fingerprint, which costs nothing beyond the round's checkpoint.
     """
     checkpoint_root(edges.sparkSession)
-    current = _symmetric(edges).checkpoint()
-    sig = _signature(current)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_sig = _signature(nxt)
-        current, unchanged = nxt, nxt_sig == sig
-        sig = nxt_sig
+    current, sig = _materialize(_symmetric(edges), "edges-0")
+    for i in range(max_rounds):
+        current, nxt_sig = _materialize(_small_star(_large_star(current)), f"edges-{i + 1}")
+        unchanged, sig = nxt_sig == sig, nxt_sig
         if unchanged:
             break
     else:
