@@ -20,6 +20,9 @@ from pyspark.sql.utils import AnalysisException
 from cellscope.operators.usage import USAGE_COLUMNS, merge_usage
 
 _LOG_SCHEMA = "unit string, seq bigint, version string"
+# Layout of a table version; giving it to the reader spares a schema job.
+USAGE_SCHEMA = ("phone string, day date, category string, times bigint, flows bigint, "
+                "attrs array<string>")
 
 
 class UsageTable:
@@ -60,7 +63,7 @@ class UsageTable:
         log = self._log()
         if not log:
             return None
-        return self.spark.read.parquet(log[-1][2])
+        return self.spark.read.schema(USAGE_SCHEMA).parquet(log[-1][2])
 
     def commit(self, unit: str, rows: DataFrame) -> None:
         """Write ``rows`` as a new version and record ``unit`` as merged."""
