@@ -17,7 +17,7 @@ from cellscope.functions.fields import directory_day
 from cellscope.operators import usage as us
 from cellscope.session import scratch_path
 from cellscope.sources.tables import LineTables
-from cellscope.sources.usage_table import UsageTable
+from cellscope.sources.usage_table import USAGE_SCHEMA, UsageTable
 
 BASE_UNIT = "history"
 
@@ -39,7 +39,7 @@ def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
     staged_path = f"{table.root}/staging/{uuid.uuid4().hex[:12]}"
     (parsed.filter(F.col("reason").isNull()).select("dir_day", *us.USAGE_COLUMNS)
      .write.mode("errorifexists").partitionBy("dir_day").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(f"{USAGE_SCHEMA}, dir_day date").parquet(staged_path)
     # One row per day directory: bounded by the number of days in the feed.
     days = sorted(r.dir_day for r in delta.select(directory_day("file").alias("dir_day"))
                   .distinct().collect() if r.dir_day is not None)
