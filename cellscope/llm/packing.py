@@ -17,7 +17,9 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +40,25 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 Piece = tuple[int, int, int]  # document number in its block, first token, tokens
 
 
+_PUNCTUATION = "!#$%&*,.:;?|"
+
+
+def _lower(text: str) -> str:
+    """Lower case where that can't change how the text is normalized later, else the text itself."""
+    low = text.lower()
+    same = text.isascii() or "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)
+    return low if same else text
+
+
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join characters across a space."""
+    """Token ids of texts, for tokenizers that ignore case and split at white space and punctuation."""
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
         self.size = 0
@@ -54,21 +67,34 @@ class WordTokenizer:
         """Ids of each text, then the end id."""
         if self.size > CACHE_BYTES:
             self.known, self.size = {}, 0
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        for at in range(0, len(new), 4096):
-            self._learn(new[at:at + 4096])
+        split = [_lower(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = {word for words in split for word in words if word not in self.known}
+        # A word and the punctuation after it are tokenized apart, so "end" also serves "end," and "end.".
+        parts = {word: (core, word[len(core):]) for word in new if (core := word.rstrip(_PUNCTUATION)) != word and core[-1:].isalpha()}
+        unseen = list({part for word in new for part in parts.get(word, (word,)) if part not in self.known})
+        for at in range(0, len(unseen), 4096):
+            self._learn(unseen[at:at + 4096])
+        for word, (core, rest) in parts.items():
+            self._keep(word, self.known[core] + self.known[rest])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, "<u4") for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        # One call for many words costs far less than one for each; offsets tell the words apart.
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
+        # Nothing is left to normalize or split in these: the model takes them as they are.
+        for word in plain:
+            self._keep(word, array("I", [token.id for token in self.model.tokenize(word)]).tobytes())
+        others = [word for word in words if word not in self.known]
+        # One call for many words costs less than one for each; offsets tell the words apart.
+        encoded = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
-        starts = np.cumsum([0] + [len(word) + 1 for word in words])
+        starts = np.cumsum([0] + [len(word) + 1 for word in others])
         cuts = np.searchsorted(np.array([a for a, _ in encoded.offsets]), starts).tolist()
-        for word, a, b in zip(words, cuts, cuts[1:]):
-            self.known[word] = own = ids[a:b].tobytes()
-            self.size += 150 + len(word) + len(own)
+        for word, a, b in zip(others, cuts, cuts[1:]):
+            self._keep(word, ids[a:b].tobytes())
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.size += 150 + len(word) + len(ids)
 
 
 def balanced_windows(sizes: list[int], count: int) -> list[list[int]]:
@@ -133,8 +159,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: i
     are that id alone.  Every id lies in exactly one piece, and the pieces of a
     sequence follow each other without a gap.  Rows that repeat an id, or have
     none, are packed like any other.  Only ``doc_id`` and ``text`` are read.
-    ``tokenizer_file`` must be readable on every executor, and its tokenizer
-    must treat white space as a boundary.
+    ``tokenizer_file`` must be readable on every executor; its tokenizer must
+    ignore case and split texts at white space and punctuation.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file, end_id)
