@@ -53,6 +53,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray  # of the texts in data
 
     def text(self, a: int, b: int) -> str:
         """The words ``a:b`` as written, with what lies between them."""
@@ -99,7 +100,7 @@ def split_words(column: pa.Array, fold_case: bool = True, breaks: bytes = b"") -
         s, e = starts[a:b] - base, ends[a:b] - base
         hashes[a:b] = mix((total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64))
         a = b
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
