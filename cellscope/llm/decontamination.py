@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.bitmaps import bitmap, members
 from cellscope.llm.words import mix, small_batches, split_words
 
 #: Items of fewer words are too short to tell a copy from common speech; they are left out.
@@ -31,7 +32,6 @@ EDITS = 0.2
 #: With 3 positions in each key, 16 walks find an item with a third of its embedding changed 99.6 % of the time.
 WALKS, SAMPLED = 16, 3
 
-_BITS = 1 << 23
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 #: Window lengths, each about an eighth longer than the one before.
 SIZES = np.unique((LEAST_WORDS * 1.125 ** np.arange(60)).astype(int))
@@ -69,19 +69,6 @@ def word_pairs(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
-def _marked(values: DataFrame) -> np.ndarray:
-    """A bitmap of hashes: at most ``_BITS`` bits, however many there are."""
-    place = F.pmod(F.col("hash"), F.lit(_BITS))
-    rows = values.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(hash, {_BITS}) % 64 AS int))")).alias("bits")).toPandas()
-    out = np.zeros(_BITS // 64, dtype=np.int64)
-    out[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
-
-
-def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return bitmap[(hashes & np.uint64(_BITS - 1)).astype(np.int64)]
-
-
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         words = split_words(batch.column("text"), breaks=_PUNCTUATION)
@@ -104,8 +91,8 @@ def plain_words(text: str) -> list[str]:
 _TABLE = bytes(32 if c in _PUNCTUATION or c in b"\t\n\r\x0b\x0c" else c for c in range(256))
 
 
-def closest_passage(item: list[str], passage: list[str]) -> int:
-    """Fewest word edits that turn some stretch of ``passage`` into ``item``."""
+def closest_passage(item: list[str], passage: list[str]) -> tuple[int, int]:
+    """Fewest word edits that turn some stretch of ``passage`` into ``item``, and where that ends."""
     n = len(passage)
     codes: dict[str, int] = {}
     text = np.array([codes.setdefault(w, len(codes)) for w in passage], dtype=np.int64)
@@ -115,19 +102,20 @@ def closest_passage(item: list[str], passage: list[str]) -> int:
         new[0] = row[0] + 1
         new[1:] = np.minimum(row[1:] + 1, row[:-1] + (text != codes.get(word, -1)))
         row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min())
+    return int(row.min()), int(row.argmin())
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(1 << 14)
-    def edits(item: str, passage: str) -> tuple[int, int]:
+    def edits(item: str, passage: str) -> tuple[int, int, int]:
         own = plain_words(item)
-        return closest_passage(own, plain_words(passage)), len(own)
+        return *closest_passage(own, plain_words(passage)), len(own)
 
     for batch in batches:
         found = [edits(*pair) for pair in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist())]
-        near = pa.array([e <= EDITS * n for e, n in found], pa.bool_())
-        out = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "start")), pa.array([1 - e / n for e, n in found], pa.float64())],
+        near = pa.array([e <= EDITS * n for e, _, n in found], pa.bool_())
+        start = [begin + max(0, end - n) for begin, (_, end, n) in zip(batch.column("begin").to_pylist(), found)]
+        out = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(start, pa.int64()), pa.array([1 - e / n for e, _, n in found], pa.float64())],
                                          names=["doc_id", "item_id", "start", "similarity"])
         yield out.filter(near)
 
@@ -143,14 +131,14 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (benchmark.select(F.col("item_id").cast("bigint"), F.lower("text").alias("text"))
              .mapInArrow(_item_rows, "item_id bigint, item string, size int, keys array<bigint>, pairs array<bigint>").checkpoint())
-    pairs = _marked(items.select(F.explode("pairs").alias("hash")))
-    wanted = _marked(items.select(F.explode("keys").alias("hash")))
+    pairs = bitmap(items.select(F.explode("pairs").alias("hash")))
+    wanted = bitmap(items.select(F.explode("keys").alias("hash")))
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most one for each of SIZES
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = split_words(batch.column("text"), breaks=_PUNCTUATION)
-            known = np.concatenate(([0], np.cumsum(_has(pairs, word_pairs(words.hashes)), dtype=np.int32)))
+            known = np.concatenate(([0], np.cumsum(members(pairs, word_pairs(words.hashes)), dtype=np.int32)))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
             rows, places, keys = [], [], []
             for size in sizes:
@@ -160,18 +148,20 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 start = np.flatnonzero(known[size - 1:] - known[:-size + 1] >= size - 1 - 2 * EDITS * 1.125 * (size + 1))
                 start = start[owner[start] == owner[start + size - 1]]
                 own = window_keys(words.hashes, start, size)
-                i, walk = np.nonzero(_has(wanted, own))
+                i, walk = np.nonzero(members(wanted, own))
                 rows.append(start[i])
                 keys.append(own[i, walk])
                 places.append(np.full(len(i), size))
             start, size, key = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (rows, places, keys))
-            text = [words.text(max(words.first[o], a - 4), min(words.first[o + 1], a + int(1.4 * n) + 4)) for o, a, n in zip(owner[start], start, size)]
+            first, last = words.first[owner[start]], words.first[owner[start] + 1]
+            begin = np.maximum(first, start - 4)
+            text = [words.text(a, b) for a, b in zip(begin, np.minimum(last, start + (1.4 * size).astype(np.int64) + 4))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner[start])), pa.array(start - words.first[owner[start]], pa.int64()), pa.array(key.astype(np.uint64).view(np.int64)), pa.array(text, pa.string())],
-                names=["doc_id", "start", "key", "passage"])
+                [batch.column("doc_id").take(pa.array(owner[start])), pa.array(begin - first, pa.int64()), pa.array(key.astype(np.uint64).view(np.int64)), pa.array(text, pa.string())],
+                names=["doc_id", "begin", "key", "passage"])
 
-    found = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).mapInArrow(windows, "doc_id bigint, start bigint, key bigint, passage string")
-    candidates = found.join(items.select("item_id", "item", F.explode("keys").alias("key")), "key").select("doc_id", "item_id", "start", "item", "passage")
+    found = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).mapInArrow(windows, "doc_id bigint, begin bigint, key bigint, passage string")
+    candidates = found.join(items.select("item_id", "item", F.explode("keys").alias("key")), "key").select("doc_id", "item_id", "begin", "item", "passage")
     return (candidates.mapInArrow(_confirm, "doc_id bigint, item_id bigint, start bigint, similarity double")
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start")))
 

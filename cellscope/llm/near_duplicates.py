@@ -113,7 +113,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node", "size")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    labels = linked_nodes(buckets, alike, texts, _similar(percent))
+    labels = linked_nodes(buckets, alike, lambda _: texts, _similar(percent))
     named = (nodes.select("set_hash", "node").join(labels, "node", "left")
              .select("set_hash", F.coalesce("label", "node").alias("component")))
     component = F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component"))

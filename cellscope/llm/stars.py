@@ -36,19 +36,20 @@ def _star_edges(members: DataFrame, alike: Column, turn: int) -> DataFrame:
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
-def linked_nodes(buckets: DataFrame, alike: Column, texts: DataFrame, confirm: Callable) -> DataFrame:
+def linked_nodes(buckets: DataFrame, alike: Column, texts: Callable[[DataFrame], DataFrame], confirm: Callable) -> DataFrame:
     """``node, label`` for every linked node; the label is the smallest node of its component.
 
     ``buckets`` has ``bucket, node, size``.  ``alike`` compares ``size_a`` with
-    ``size_b`` and must hold for every true link.  ``texts`` has ``node, text``; any text of a
-    node stands for it.
+    ``size_b`` and must hold for every true link.  ``texts`` gives ``node, text`` for a
+    table of nodes, and may give others too; any text of a node stands for it.
     ``confirm`` maps Arrow batches of ``a, text_a, b, text_b`` to the linked ``a, b``.
     """
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = buckets.join(shared, "bucket")
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = members.drop("n").join(company, "node").withColumn("label", F.col("node")).checkpoint()
-    texts = texts.join(company.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    wanted = members.select("node").distinct()
+    texts = texts(wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     tested = links = labels = None
     for turn in count():
         edges = _star_edges(members, alike, turn)
