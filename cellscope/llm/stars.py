@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cellscope.operators.components import component_labels
 
 
-def _star_edges(members: DataFrame, alike: Column, turn: int) -> DataFrame:
-    """``a, b``: every member of a bucket with each of the bucket's centres.
+def _centres(members: DataFrame, turn: int) -> DataFrame:
+    """``bucket, centres``: the members that all others of a bucket are compared with.
 
     One centre is the member with the largest company over all its buckets,
     which tends to be the text that the others were copied from.  The other
@@ -27,7 +27,11 @@ def _star_edges(members: DataFrame, alike: Column, turn: int) -> DataFrame:
     """
     one = F.struct("node", "size", "label")
     drawn = [F.min_by(one, F.xxhash64("node", "bucket", F.lit(2 * turn + i))) for i in (0, 1)]
-    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(F.max_by(one, F.struct("company", -F.col("node"))), *drawn)).alias("centres"))
+    return members.groupBy("bucket").agg(F.array_distinct(F.array(F.max_by(one, F.struct("company", -F.col("node"))), *drawn)).alias("centres"))
+
+
+def _star_edges(members: DataFrame, centres: DataFrame, alike: Column) -> DataFrame:
+    """``a, b``: every member of a bucket with each of the bucket's centres in another component."""
     return (members.join(centres, "bucket")
             .select("node", F.col("size").alias("size_a"), "label", F.explode("centres").alias("c"))
             .filter("label <> c.label")
@@ -52,7 +56,8 @@ def linked_nodes(buckets: DataFrame, alike: Column, texts: Callable[[DataFrame],
     texts = texts(wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     tested = links = labels = None
     for turn in count():
-        edges = _star_edges(members, alike, turn)
+        centres = _centres(members, turn).checkpoint()
+        edges = _star_edges(members, centres, alike)
         if tested is not None:
             edges = edges.join(tested, ["a", "b"], "left_anti")
         edges = edges.checkpoint()
@@ -66,6 +71,7 @@ def linked_nodes(buckets: DataFrame, alike: Column, texts: Callable[[DataFrame],
         labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).checkpoint()
         members = (members.drop("label").join(labels, "node", "left")
                    .withColumn("label", F.coalesce("label", "node")))
-        # A bucket whose members are all linked has nothing left to find.
+        # Centres have met all of their bucket, and a bucket whose members are all linked has nothing left to find.
+        members = members.join(centres.select("bucket", F.explode("centres.node").alias("node")), ["bucket", "node"], "left_anti")
         open_ = members.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
         members = members.join(open_, "bucket", "left_semi").checkpoint()
