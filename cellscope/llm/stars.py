@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cellscope.operators.components import component_labels
 
+#: Edges of two numbers each that may go to every executor.
+BROADCAST_EDGES = 200_000
+
 
 def _centres(members: DataFrame, turn: int) -> DataFrame:
     """``bucket, centres``: the members that all others of a bucket are compared with.
@@ -40,6 +43,25 @@ def _star_edges(members: DataFrame, centres: DataFrame, alike: Column) -> DataFr
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
+def _of_edges(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The texts at the ends of ``edges``; later turns have few, which spares a shuffle of all texts."""
+    if edges.count() > BROADCAST_EDGES:
+        return texts
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return texts.join(F.broadcast(ends), "node", "left_semi")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after further links, found on the components and not on all their nodes."""
+    for end in ("u", "v"):
+        named = labels.select(F.col("node").alias(end), "label")
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    roots = component_labels(links).checkpoint()
+    moved = (labels.join(roots.select(F.col("node").alias("label"), F.col("label").alias("root")), "label", "left")
+             .select("node", F.coalesce("root", "label").alias("label")))
+    return moved.unionByName(roots.join(labels, "node", "left_anti"))
+
+
 def linked_nodes(buckets: DataFrame, alike: Column, texts: Callable[[DataFrame], DataFrame], confirm: Callable) -> DataFrame:
     """``node, label`` for every linked node; the label is the smallest node of its component.
 
@@ -54,21 +76,22 @@ def linked_nodes(buckets: DataFrame, alike: Column, texts: Callable[[DataFrame],
     members = members.drop("n").join(company, "node").withColumn("label", F.col("node")).checkpoint()
     wanted = members.select("node").distinct()
     texts = texts(wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    tested = links = labels = None
+    tested = labels = None
     for turn in count():
         centres = _centres(members, turn).checkpoint()
         edges = _star_edges(members, centres, alike)
         if tested is not None:
             edges = edges.join(tested, ["a", "b"], "left_anti")
         edges = edges.checkpoint()
-        new = (edges.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        own = _of_edges(texts, edges)
+        new = (edges.join(own.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+               .join(own.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                .mapInArrow(confirm, "a bigint, b bigint").distinct().checkpoint())
         if turn and new.isEmpty():
             return labels
         tested = edges if tested is None else tested.unionByName(edges)
-        links = new if links is None else links.unionByName(new)
-        labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).checkpoint()
+        links = new.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        labels = (component_labels(links) if labels is None else _merged(labels, links)).checkpoint()
         members = (members.drop("label").join(labels, "node", "left")
                    .withColumn("label", F.coalesce("label", "node")))
         # Centres have met all of their bucket, and a bucket whose members are all linked has nothing left to find.
