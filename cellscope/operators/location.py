@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from cellscope.functions.fields import (PIPE, TAB, field_of, field_sql, is_ascii_digits,
                                         java_width, join_key, sql_literal, strict_int)
 from cellscope.functions.timeparts import event_day, event_time, time_slot
-from cellscope.operators.joins import bounded_broadcast
 from cellscope.operators.relational import count_rows, dedupe, sum_measures, union_inputs
 
 # Reasons a signalling line is rejected, in the order the checks run.
@@ -80,21 +79,17 @@ def phone_checks(width_col: Column | str, phone: Column | str,
             .when(~is_ascii_digits(phone, PHONE_LENGTH), SIGNAL_REASONS[2]))
 
 
-def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = False,
-                     stations_bound: DataFrame | None = None) -> DataFrame:
+def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = False) -> DataFrame:
     """Tag every signalling line with its grid, slot and first failing check.
 
     ``stations`` is the resolved station dictionary (``key, x, y``).  The
     result keeps all input rows; ``reason`` is null for accepted lines.  With
     ``per_day`` the event date must also be a valid calendar date, and
-    ``day`` is added.  The station lookup is a left join
-    with the dictionary broadcast (its size is checked first), so the
-    station check can come before the time check as the rules require.
-    ``stations_bound`` is an optional cheaper table whose row count bounds
-    the dictionary's, such as the raw dictionary lines.
+    ``day`` is added.  The station lookup is a left join, so
+    the station check can come before the time check as the rules require.
     """
     parsed = parse_signals(signals).withColumn("key", join_key("lac", "ci"))
-    dim = bounded_broadcast(stations.select("key", "x", "y"), bound_by=stations_bound)
+    dim = stations.select("key", "x", "y")
     df = parsed.join(dim, on="key", how="left").withColumn("slot", time_slot("time_text"))
     time_bad = "slot IS NULL"
     if per_day:
@@ -117,11 +112,10 @@ def reject_report(tagged: DataFrame, reason_col: str = "reason",
             .groupBy(*by, F.col(reason_col).alias("reason")).agg(F.count("*").alias("n")))
 
 
-def grid_presence(signals: DataFrame, stations: DataFrame, per_day: bool = False,
-                  stations_bound: DataFrame | None = None) -> DataFrame:
+def grid_presence(signals: DataFrame, stations: DataFrame, per_day: bool = False) -> DataFrame:
     """One row per distinct (phone, [day,] x, y, slot) over accepted lines."""
     keys = ["phone", "day", "x", "y", "slot"] if per_day else ["phone", "x", "y", "slot"]
-    tagged = validate_signals(signals, stations, per_day, stations_bound)
+    tagged = validate_signals(signals, stations, per_day)
     return dedupe(accepted(tagged), keys)
 
 
@@ -212,6 +206,11 @@ def top_grids(dwell: DataFrame, k: int = 2) -> DataFrame:
         "phone", F.col("rank").cast("int").alias("rank"), "x", "y", "n")
 
 
+def grid_distance(a: str, b: str) -> Column:
+    """The greater coordinate difference of two grid structs, in 64 bits: coordinates may be any 32-bit numbers."""
+    return F.greatest(*[F.abs(F.col(f"{a}.{c}").cast("bigint") - F.col(f"{b}.{c}").cast("bigint")) for c in "xy"])
+
+
 def fold_adjacent(top: DataFrame) -> DataFrame:
     """Rank 1's grid with rank 2's count added when the two grids touch.
 
@@ -222,12 +221,19 @@ def fold_adjacent(top: DataFrame) -> DataFrame:
     first = F.max(F.when(F.col("rank") == 1, F.struct("x", "y", "n")))
     second = F.max(F.when(F.col("rank") == 2, F.struct("x", "y", "n")))
     pair = top.groupBy("phone").agg(first.alias("a"), second.alias("b"))
-    touch = ((F.abs(F.col("a.x") - F.col("b.x")) <= 1)
-             & (F.abs(F.col("a.y") - F.col("b.y")) <= 1))
-    n = F.when(F.col("b").isNotNull() & touch, F.col("a.n") + F.col("b.n")).otherwise(F.col("a.n"))
+    n = F.when(F.col("b").isNotNull() & (grid_distance("a", "b") <= 1), F.col("a.n") + F.col("b.n")).otherwise(F.col("a.n"))
     return pair.select("phone", F.col("a.x").alias("x"), F.col("a.y").alias("y"), n.alias("n"))
 
 
+def runner_up(top: DataFrame) -> DataFrame:
+    """Both grids of ``top_grids`` in one row, their distance, and whether they touch."""
+    grids = [F.max(F.when(F.col("rank") == k, F.struct("x", "y", "n"))).alias(name) for k, name in ((1, "a"), (2, "b"))]
+    # ``greatest`` skips nulls, but both differences are null where there is no second grid.
+    pair = top.groupBy("phone").agg(*grids).withColumn("distance", grid_distance("a", "b"))
+    return pair.select("phone", "a.x", "a.y", "a.n", F.col("b.x").alias("runner_x"), F.col("b.y").alias("runner_y"),
+                       F.col("b.n").alias("runner_n"), "distance", F.coalesce(F.col("distance") <= 1, F.lit(False)).alias("folded"))
+
+
 def dominant_grid(dwell: DataFrame) -> DataFrame:
     """Each subscriber's busiest grid, folding in an adjacent runner-up."""
     return fold_adjacent(top_grids(dwell, 2))
@@ -240,8 +246,7 @@ def phones_without_positive_dwell(dwell: DataFrame) -> DataFrame:
 
 
 def anchor_location(signals: DataFrame, stations: DataFrame,
-                    ranges: Sequence[tuple[int, int]] = NIGHT_RANGES,
-                    stations_bound: DataFrame | None = None) -> DataFrame:
+                    ranges: Sequence[tuple[int, int]] = NIGHT_RANGES) -> DataFrame:
     """Daily presence, dwell within ``ranges`` and the dominant grid in one plan."""
-    presence = grid_presence(signals, stations, per_day=True, stations_bound=stations_bound)
+    presence = grid_presence(signals, stations, per_day=True)
     return dominant_grid(segment_dwell(presence, ranges))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.location import NIGHT_RANGES, in_ranges
+from cellscope.operators.usage import UNKNOWN_REGION, attach_region
 
 
 def grid_slot_density(presence: DataFrame) -> DataFrame:
@@ -68,3 +69,22 @@ def anchor_flows(home: DataFrame, work: DataFrame) -> DataFrame:
 def population_by_grid(anchors: DataFrame) -> DataFrame:
     """Subscribers whose anchor is each grid."""
     return anchors.groupBy("x", "y").agg(F.count("*").alias("subscribers"))
+
+
+def region_flows(home: DataFrame, work: DataFrame, regions: DataFrame) -> DataFrame:
+    """Subscribers per ``home_region, work_region`` of their anchor grids.
+
+    A grid belongs to the region of most numbers that live in it, ties going
+    to the first region by name; a grid without such a number is unknown.
+    """
+    living = (attach_region(home, regions, default=None).filter("region IS NOT NULL")
+              .groupBy("x", "y", "region").agg(F.count("*").alias("n")))
+    # min_by over (-n, region): the largest count, then the first name.
+    of_grid = living.groupBy("x", "y").agg(F.min_by("region", F.struct(-F.col("n"), "region")).alias("region"))
+
+    def named(anchors: DataFrame, name: str) -> DataFrame:
+        return (anchors.join(of_grid, ["x", "y"], "left")
+                .select("phone", F.coalesce("region", F.lit(UNKNOWN_REGION)).alias(name)))
+
+    return (named(home, "home_region").join(named(work, "work_region"), "phone")
+            .groupBy("home_region", "work_region").agg(F.count("*").alias("subscribers")))

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.fields import java_width
-from cellscope.operators.joins import bounded_broadcast
-from cellscope.session import checkpoint_root
 
 
 def width_profile(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -31,20 +29,7 @@ def width_profile(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 def duplicate_lines(lines: DataFrame, min_copies: int = 2) -> DataFrame:
     """Line texts held by at least ``min_copies`` rows, with their number of copies.
 
-    Two passes keep the shuffle small: first only 64-bit hashes of the lines
-    are counted (a map-side partial count of 8-byte keys), then only lines
-    whose hash repeats are grouped by their exact text, so a hash collision
-    can add candidates but never merge different lines.  The first pass runs
-    eagerly and is checkpointed.
+    Copies are counted before the shuffle, so a line that repeats within a
+    task moves once.
     """
-    hashed = lines.select("line", F.xxhash64("line").alias("h"))
-    repeated = (hashed.groupBy("h").agg(F.count("*").alias("c"))
-                .filter(F.col("c") >= min_copies).select("h"))
-    # The repeated hashes are materialized once (a small table), then
-    # broadcast when their count is within the bound, so the lines are
-    # filtered where they are read and only candidates move.
-    checkpoint_root(lines.sparkSession)
-    repeated = repeated.checkpoint()
-    candidates = hashed.join(bounded_broadcast(repeated), on="h", how="left_semi")
-    return (candidates.groupBy("line").agg(F.count("*").alias("copies"))
-            .filter(F.col("copies") >= min_copies))
+    return lines.groupBy("line").agg(F.count("*").alias("copies")).filter(F.col("copies") >= min_copies)

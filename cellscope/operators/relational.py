@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cellscope.functions.fields import (field_of, is_ascii_digits, java_width, join_key,
                                         split_all, strict_int)
 from cellscope.functions.timeparts import time_slot
-from cellscope.operators.joins import bounded_broadcast
 
 
 def with_fields(lines: DataFrame, sep: str, line_col: str = "line") -> DataFrame:
@@ -79,10 +78,9 @@ def with_time_slot(df: DataFrame, col: str = "event_time", slot_col: str = "slot
 
 
 def attach_grid(df: DataFrame, stations: DataFrame, lac: str = "lac", ci: str = "ci",
-                how: str = "inner", stations_bound: DataFrame | None = None) -> DataFrame:
+                how: str = "inner") -> DataFrame:
     """Add ``x, y`` of the station ``lac_ci`` from a resolved station dictionary."""
-    dim = bounded_broadcast(stations.select(F.col("key").alias("__key"), "x", "y"),
-                            bound_by=stations_bound)
+    dim = stations.select(F.col("key").alias("__key"), "x", "y")
     keyed = df.withColumn("__key", join_key(lac, ci))
     return keyed.join(dim, on="__key", how=how).drop("__key")
 

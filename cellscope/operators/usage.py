@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.fields import TAB, field_of, java_width, split_all, strict_date, strict_int
-from cellscope.operators.joins import bounded_broadcast
 from cellscope.operators.relational import union_inputs
 from cellscope.sources.dictionaries import UNKNOWN_REGION
 
@@ -88,25 +87,22 @@ def phone_prefix(phone: str = "phone") -> F.Column:
     return F.when(F.length(phone) >= PREFIX_LENGTH, F.substring(phone, 1, PREFIX_LENGTH))
 
 
-def attach_region(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_REGION,
-                  regions_bound: DataFrame | None = None) -> DataFrame:
+def attach_region(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_REGION) -> DataFrame:
     """Add the home ``region`` of each phone's seven-digit prefix, else ``default``.
 
-    A prefix of another length can never match.  The resolved dictionary is
-    broadcast after a size check.
+    A prefix of another length can never match.
     """
     dim = regions.filter(F.length("prefix") == PREFIX_LENGTH).select(
         F.col("prefix").alias("__prefix"), F.col("region").alias("__region"))
     joined = df.withColumn("__p", phone_prefix("phone")).join(
-        bounded_broadcast(dim, bound_by=regions_bound), F.col("__p") == F.col("__prefix"), "left")
+        dim, F.col("__p") == F.col("__prefix"), "left")
     return (joined.withColumn("region", F.coalesce(F.col("__region"), F.lit(default)))
             .drop("__p", "__prefix", "__region"))
 
 
-def usage_profile(merged: DataFrame, regions: DataFrame, as_of: dt.date | str | None = None,
-                  regions_bound: DataFrame | None = None) -> DataFrame:
+def usage_profile(merged: DataFrame, regions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Merged usage with ``idle_days`` and ``region`` (joined after aggregation)."""
-    df = attach_region(with_idle_days(merged, as_of), regions, regions_bound=regions_bound)
+    df = attach_region(with_idle_days(merged, as_of), regions)
     return df.select("phone", "day", "category", "times", "flows", "idle_days", "attrs", "region")
 
 
@@ -139,8 +135,7 @@ def idle_days_histogram(merged: DataFrame, as_of: dt.date | str) -> DataFrame:
             .agg(F.count("*").alias("pairs")))
 
 
-def unknown_prefixes(merged: DataFrame, regions: DataFrame,
-                     regions_bound: DataFrame | None = None) -> DataFrame:
+def unknown_prefixes(merged: DataFrame, regions: DataFrame) -> DataFrame:
     """Prefixes of active numbers that the region dictionary does not know.
 
     Phones are reduced to distinct numbers before the dictionary lookup.
@@ -149,7 +144,7 @@ def unknown_prefixes(merged: DataFrame, regions: DataFrame,
     dim = regions.filter(F.length("prefix") == PREFIX_LENGTH).select(F.col("prefix").alias("known"))
     keyed = phones.select(F.coalesce(phone_prefix("phone"), F.col("phone")).alias("prefix"),
                           phone_prefix("phone").alias("match_key"))
-    missing = keyed.join(bounded_broadcast(dim, bound_by=regions_bound),
+    missing = keyed.join(dim,
                          on=F.col("match_key") == F.col("known"), how="left_anti")
     return missing.groupBy("prefix").agg(F.count("*").alias("subscribers"))
 

@@ -46,8 +46,7 @@ def _distinct_output(path: str, *inputs: str) -> None:
 def run_grid_presence(spark: SparkSession, root: str, out: str, per_day: bool = False) -> dict[str, int]:
     """Write presence rows as ``phone, [day,] x, y, slot`` text; return reject counts."""
     t = LineTables(spark, root)
-    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), per_day,
-                                  stations_bound=t.station_grid)
+    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), per_day)
     tagged, obs = observe_reasons(tagged, loc.SIGNAL_REASONS, "signal_rejects")
     keys = ["phone", "day", "x", "y", "slot"] if per_day else ["phone", "x", "y", "slot"]
     sinks.write_delimited(loc.accepted(tagged).select(*keys).distinct(), out)
@@ -59,8 +58,7 @@ def run_anchor(spark: SparkSession, root: str, out: str,
     """Write ``phone, x, y, n`` anchors for the slot ranges; return signal reject counts."""
     loc.check_ranges(ranges)
     t = LineTables(spark, root)
-    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True,
-                                  stations_bound=t.station_grid)
+    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True)
     tagged, obs = observe_reasons(tagged, loc.SIGNAL_REASONS, "anchor_rejects")
     presence = loc.accepted(tagged).select("phone", "day", "x", "y", "slot").distinct()
     sinks.write_delimited(loc.dominant_grid(loc.segment_dwell(presence, ranges)), out)
@@ -72,8 +70,7 @@ def run_segment_dwell(spark: SparkSession, root: str, out: str,
     """Write ``phone, x, y, n`` dwell counts within the slot ranges."""
     loc.check_ranges(ranges)
     t = LineTables(spark, root)
-    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True,
-                                  stations_bound=t.station_grid)
+    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True)
     tagged, obs = observe_reasons(tagged, loc.SIGNAL_REASONS, "dwell_signal_rejects")
     presence = loc.accepted(tagged).select("phone", "day", "x", "y", "slot").distinct()
     sinks.write_delimited(loc.segment_dwell(presence, ranges), out)
@@ -108,8 +105,7 @@ def run_clean_signals(spark: SparkSession, root: str, accepted_out: str,
     input twice.
     """
     t = LineTables(spark, root)
-    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True,
-                                  stations_bound=t.station_grid)
+    tagged = loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True)
     tagged, obs = observe_reasons(tagged, loc.SIGNAL_REASONS, "clean_rejects")
     tagged = tagged.checkpoint()
     sinks.replace_table(loc.clean_signal_rows(tagged), accepted_out, ["day"])
@@ -188,8 +184,7 @@ def run_usage_profile(spark: SparkSession, root: str, out: str,
     t = LineTables(spark, root)
     h = us.accepted_usage(us.parse_usage(t.usage_history))
     d = us.accepted_usage(us.parse_usage(t.usage_delta))
-    prof = us.usage_profile(us.merge_usage(h, d), region_dictionary(t.prefix_region), as_of,
-                            regions_bound=t.prefix_region)
+    prof = us.usage_profile(us.merge_usage(h, d), region_dictionary(t.prefix_region), as_of)
     sinks.write_delimited(prof.withColumn("day", F.date_format("day", "yyyyMMdd")), out)
 
 

@@ -26,8 +26,7 @@ HOTSPOT_MIN_SUBSCRIBERS = 3
 def validated_signals(spark: SparkSession, root: str, per_day: bool = False) -> DataFrame:
     """Every signalling line of ``root`` tagged with grid, slot (and day) and reason."""
     t = LineTables(spark, root)
-    return loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), per_day,
-                                stations_bound=t.station_grid)
+    return loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), per_day)
 
 
 def _shared(df: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ def _shared(df: DataFrame) -> DataFrame:
 
 def _presence(spark: SparkSession, root: str, per_day: bool) -> DataFrame:
     t = LineTables(spark, root)
-    return loc.grid_presence(t.signal_log, station_dictionary(t.station_grid), per_day,
-                             stations_bound=t.station_grid)
+    return loc.grid_presence(t.signal_log, station_dictionary(t.station_grid), per_day)
 
 
 def grid_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -121,27 +119,38 @@ def merged_dominant_grid(spark: SparkSession, root: str) -> DataFrame:
 def night_anchor(spark: SparkSession, root: str) -> DataFrame:
     """Night home grid of each subscriber straight from signalling lines."""
     t = LineTables(spark, root)
-    return loc.anchor_location(t.signal_log, station_dictionary(t.station_grid), loc.NIGHT_RANGES,
-                               stations_bound=t.station_grid)
+    return loc.anchor_location(t.signal_log, station_dictionary(t.station_grid), loc.NIGHT_RANGES)
 
 
 def work_anchor(spark: SparkSession, root: str) -> DataFrame:
     """Daytime work grid of each subscriber over office slots 18-35."""
     t = LineTables(spark, root)
-    return loc.anchor_location(t.signal_log, station_dictionary(t.station_grid), loc.OFFICE_RANGES,
-                               stations_bound=t.station_grid)
+    return loc.anchor_location(t.signal_log, station_dictionary(t.station_grid), loc.OFFICE_RANGES)
 
 
 def home_work_flows(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers per pair of night home grid and work grid."""
     t = LineTables(spark, root)
     presence = _shared(loc.grid_presence(t.signal_log, station_dictionary(t.station_grid),
-                                         per_day=True, stations_bound=t.station_grid))
+                                         per_day=True))
     home = loc.dominant_grid(loc.segment_dwell(presence, loc.NIGHT_RANGES))
     work = loc.dominant_grid(loc.segment_dwell(presence, loc.OFFICE_RANGES))
     return mobility.anchor_flows(home, work)
 
 
+def anchor_runner_up(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's two busiest night grids, how far apart they are, and whether they count as one."""
+    return loc.runner_up(loc.top_grids(segment_dwell(spark, root)))
+
+
+def region_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers per pair of home region and work region."""
+    t = LineTables(spark, root)
+    presence = _shared(_presence(spark, root, per_day=True))
+    home, work = (loc.dominant_grid(loc.segment_dwell(presence, r)) for r in (loc.NIGHT_RANGES, loc.OFFICE_RANGES))
+    return mobility.region_flows(_shared(home), work, region_dictionary(t.prefix_region))
+
+
 def night_population_by_grid(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers whose night home grid is each grid."""
     return mobility.population_by_grid(night_anchor(spark, root))
@@ -173,7 +182,7 @@ def anchor_stability(spark: SparkSession, root: str) -> DataFrame:
     """Nights seen at the night home grid against all nights seen."""
     t = LineTables(spark, root)
     presence = _shared(loc.grid_presence(t.signal_log, station_dictionary(t.station_grid),
-                                         per_day=True, stations_bound=t.station_grid))
+                                         per_day=True))
     anchors = loc.dominant_grid(loc.segment_dwell(presence, loc.NIGHT_RANGES))
     return mobility.anchor_stability(presence, anchors, loc.NIGHT_RANGES)
 
@@ -220,8 +229,7 @@ def visitor_regions(spark: SparkSession, root: str) -> DataFrame:
     t = LineTables(spark, root)
     per_phone = (loc.accepted(validated_signals(spark, root)).groupBy("phone")
                  .agg(F.count("*").alias("signals")))
-    with_region = attach_region(per_phone, region_dictionary(t.prefix_region),
-                                regions_bound=t.prefix_region)
+    with_region = attach_region(per_phone, region_dictionary(t.prefix_region))
     return with_region.groupBy("region").agg(F.count("*").alias("subscribers"),
                                              F.sum("signals").alias("signals"))
 

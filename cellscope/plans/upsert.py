@@ -20,13 +20,15 @@ from cellscope.sources.tables import LineTables
 from cellscope.sources.usage_table import USAGE_SCHEMA, UsageTable
 
 BASE_UNIT = "history"
+# The files that lie in no day directory; they are merged after all days.
+UNDATED_UNIT = "undated"
 
 
 def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
                 stop_after: int | None = None) -> DataFrame:
     """Merge ``history`` (once) and then every delta day not yet committed.
 
-    The delta is parsed once and staged next to the table, partitioned by
+    The days not yet merged are parsed once and staged next to the table, partitioned by
     its directory day, so each day's merge reads only that day's partition
     instead of scanning the whole feed again.  ``stop_after`` merges at most
     that many days in this call (a planned stop); calling again resumes.
@@ -37,20 +39,21 @@ def upsert_days(table: UsageTable, history: DataFrame, delta: DataFrame,
     done = table.committed_units()
     parsed = us.parse_usage(delta.withColumn("dir_day", directory_day("file")), keep=["dir_day"])
     staged_path = f"{table.root}/staging/{uuid.uuid4().hex[:12]}"
-    (parsed.filter(F.col("reason").isNull()).select("dir_day", *us.USAGE_COLUMNS)
+    unit_of = F.coalesce(F.col("dir_day").cast("string"), F.lit(UNDATED_UNIT))
+    (parsed.filter(F.col("reason").isNull() & ~unit_of.isin(sorted(done))).select("dir_day", *us.USAGE_COLUMNS)
      .write.mode("errorifexists").partitionBy("dir_day").parquet(staged_path))
     staged = spark.read.schema(f"{USAGE_SCHEMA}, dir_day date").parquet(staged_path)
     # One row per day directory: bounded by the number of days in the feed.
-    days = sorted(r.dir_day for r in delta.select(directory_day("file").alias("dir_day"))
-                  .distinct().collect() if r.dir_day is not None)
+    found = {r.dir_day for r in delta.select(directory_day("file").alias("dir_day")).distinct().collect()}
+    days = sorted(found - {None}) + [None] * (None in found)
     merged = 0
     for day in days:
-        unit = day.isoformat()
+        unit = day.isoformat() if day else UNDATED_UNIT
         if unit in done:
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        table.merge(unit, staged.filter(F.col("dir_day") == F.lit(day)).select(*us.USAGE_COLUMNS))
+        table.merge(unit, staged.filter(F.col("dir_day").eqNullSafe(F.lit(day).cast("date"))).select(*us.USAGE_COLUMNS))
         merged += 1
     return table.current()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -38,8 +38,8 @@ def build_session(master: str | None = None, app_name: str = "cellscope",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh local folder is
-    registered as the context's checkpoint folder, so later calls agree.
+    Only a session on a single machine may name none: it gets a new local
+    folder, registered with the context so that later calls agree.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cellscope-ckpt-"))
         root = sc.getCheckpointDir()
@@ -59,16 +61,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def is_local_path(path: str) -> bool:
-    """True for plain filesystem paths (no URI scheme or ``file:`` only)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    """Filesystem form of a local path or ``file:`` URI."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)

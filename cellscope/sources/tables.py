@@ -44,31 +44,10 @@ DICTIONARY_SCHEMA = "lineno bigint, line string"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the line table ``name`` stored as ``<root>/<name>.parquet``.
-
-    Growing feeds are spread over the cluster when they arrive in fewer
-    splits than it has cores (see ``spread``).
-    """
+    """Read the line table ``name`` stored as ``<root>/<name>.parquet``."""
     schema = FEED_SCHEMA if name in FEEDS else DICTIONARY_SCHEMA if name in DICTIONARIES else None
     reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in FEEDS else df
-
-
-def spread(lines: DataFrame, keys: tuple[str, ...] = ("file", "pos")) -> DataFrame:
-    """Hash-partition a line table over all cores when it has fewer splits than cores.
-
-    Parsing costs far more per line than reading, so an input that arrives
-    in too few splits (one large unsplittable file or row group) would leave
-    most cores idle.  Such inputs are spread by a hash of the line position,
-    which is deterministic on task retry.  Inputs with at least as many
-    splits as cores, as any large table has, are returned unchanged and are
-    never shuffled here.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, *keys)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class LineTables:

@@ -6,8 +6,8 @@ batch) and the version folder.  Readers always see the last committed
 version, so the previous version stays readable until a merge commits; a
 merge that stops halfway leaves an uncommitted folder that is never read and
 a unit that is merged again on restart.  Commit entries are small JSON
-tables written through Spark's output committer, which makes each of them
-appear whole or not at all.
+tables written through Spark's output committer, each attempt to a folder of its
+own, so what a stopped attempt leaves behind never blocks the next one.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ class UsageTable:
         version = f"{self.root}/versions/v{seq:06d}-{uuid.uuid4().hex[:8]}"
         rows.select(*USAGE_COLUMNS).write.mode("errorifexists").parquet(version)
         entry = self.spark.createDataFrame([(unit, seq, version)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{seq:06d}")
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{seq:06d}-{uuid.uuid4().hex[:8]}")
         log.append((unit, seq, version))
 
     def merge(self, unit: str, delta: DataFrame) -> None:

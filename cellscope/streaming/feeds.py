@@ -80,9 +80,9 @@ def _rejects_query(tagged: DataFrame, path: str, checkpoint: str) -> StreamingQu
 
 
 def run_presence_stream(lines: DataFrame, stations: DataFrame, out: str, rejects: str,
-                        checkpoint: str, stations_bound: DataFrame | None = None) -> None:
+                        checkpoint: str) -> None:
     """Keep date-free grid presence and running reject counts current."""
-    tagged = loc.validate_signals(lines, stations, per_day=False, stations_bound=stations_bound)
+    tagged = loc.validate_signals(lines, stations, per_day=False)
     keys = ["phone", "x", "y", "slot"]
     presence = loc.accepted(tagged).select(*keys).dropDuplicates(keys)
     q1 = (presence.writeStream.format("parquet").outputMode("append")
@@ -99,10 +99,9 @@ def read_presence(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], "phone string, x int, y int, slot int")
 
 
-def run_station_load_stream(lines: DataFrame, stations: DataFrame, out: str, checkpoint: str,
-                            stations_bound: DataFrame | None = None) -> None:
+def run_station_load_stream(lines: DataFrame, stations: DataFrame, out: str, checkpoint: str) -> None:
     """Accepted lines per event day and station; late lines update earlier days."""
-    tagged = loc.validate_signals(lines, stations, per_day=True, stations_bound=stations_bound)
+    tagged = loc.validate_signals(lines, stations, per_day=True)
     counts = loc.accepted(tagged).groupBy("day", "lac", "ci").agg(F.count("*").alias("n"))
     q = (counts.writeStream.outputMode("update").foreachBatch(_changelog(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -139,7 +138,7 @@ def run_usage_stream(lines: DataFrame, table: UsageTable, history: DataFrame, re
     """Merge each micro-batch of usage delta files into the usage table, once.
 
     The table starts as the merge of ``history``.  Each batch commits one
-    table version under the unit ``batch-N``; a batch replayed after a
+    table version under the stream's id and its number; a batch replayed after a
     failure finds its unit committed and is skipped.  Rejected lines are
     counted per batch into a changelog of per-batch totals.
     """
@@ -147,7 +146,9 @@ def run_usage_stream(lines: DataFrame, table: UsageTable, history: DataFrame, re
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = us.parse_usage(batch, "usage_delta")
-        table.merge(f"batch-{batch_id:09d}", us.accepted_usage(parsed))
+        # The id lives in the checkpoint: it outlasts restarts and differs between streams.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.merge(f"stream-{stream}-batch-{batch_id:09d}", us.accepted_usage(parsed))
         (parsed.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("n"))
          .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
 

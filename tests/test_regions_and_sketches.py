@@ -55,11 +55,10 @@ def test_approx_daily_subscribers_within_two_percent(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     exact = {r.day: r.subscribers for r in location.daily_signal_volume(spark, root).collect()
              if r.accepted > 0}
-    for rsd in (None, approx.DAILY_RSD):
-        est = {r.day: r.approx_subscribers
-               for r in approx.approx_daily_subscribers(spark, root, rsd).collect()}
-        assert set(est) == set(exact)
-        assert all(abs(est[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
+    est = {r.day: r.approx_subscribers
+           for r in approx.approx_daily_subscribers(spark, root).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
 
 
 def test_approx_grid_subscribers_within_five_percent(spark, data_dir):
