@@ -44,7 +44,7 @@ def tokenizer_file() -> str:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts and positions by kind, and a digest of the base kinds."""
     found = find_secrets(_table(spark, root, "documents"), BASE_RULES + MORE_RULES)
-    counts = [F.size(F.filter("spans", lambda s, k=rule.kind: s["kind"] == k)).cast("bigint").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{rule.kind}')) AS bigint)").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text("spans").alias("spans"))
 

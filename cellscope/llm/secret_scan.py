@@ -78,7 +78,9 @@ def postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     """``doc_id, kinds``: the rules whose trigram query a document fulfils."""
     terms = [(rule.kind, branch, len(grams), gram) for rule in rules for branch, grams in enumerate(trigram_query(rule.pattern)) for gram in sorted(grams)]
-    queries = documents.sparkSession.createDataFrame(terms, "kind string, branch int, needed int, trigram string")
+    names = ("kind", "branch", "needed", "trigram")
+    rows = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, term)]) for term in terms])
+    queries = documents.sparkSession.range(1).select(F.inline(rows))  # as long as the rules, whatever the documents
     return (postings(documents, sorted({t[3] for t in terms})).join(F.broadcast(queries), "trigram")
             .groupBy("doc_id", "kind", "branch", "needed").agg(F.size(F.collect_set("trigram")).alias("found"))
             .filter("found = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
