@@ -24,12 +24,12 @@ def _centres(members: DataFrame, turn: int) -> DataFrame:
     """``bucket, centres``: the members that all others of a bucket are compared with.
 
     One centre is the member with the largest company over all its buckets,
-    which tends to be the text that the others were copied from.  The other
-    two are drawn by a hash that differs from bucket to bucket and turn to
+    which tends to be the text that the others were copied from.  The others,
+    two more each turn, are drawn by a hash that differs from bucket to bucket and turn to
     turn, so that similar members meet in some bucket even if that one fails.
     """
     one = F.struct("node", "size", "label")
-    drawn = [F.min_by(one, F.xxhash64("node", "bucket", F.lit(2 * turn + i))) for i in (0, 1)]
+    drawn = [F.min_by(one, F.xxhash64("node", "bucket", F.lit(100 * turn + i))) for i in range(2 * turn + 2)]
     return members.groupBy("bucket").agg(F.array_distinct(F.array(F.max_by(one, F.struct("company", -F.col("node"))), *drawn)).alias("centres"))
 
 
