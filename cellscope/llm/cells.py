@@ -1,15 +1,15 @@
 """Links among the members of hash buckets, compared inside cells of bounded size.
 
 A bucket that fits into one cell is compared as a whole.  The members of a
-larger one are dealt over several cells by a hash, and dealt anew each turn, so
-that no task ever holds a whole hot bucket.  Members that links connect already
-are not compared again.  Turns end when one connects no two components.
+larger one are dealt over several cells by a hash, and that several times over,
+so that no task ever holds a whole hot bucket.  Each member then meets
+hundreds of others each time, which joins the copies of one text into one
+component; a pair that has no other relative in a hot bucket may be missed there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from cellscope.operators.components import component_labels
 CELL_WORDS, LEAST_WEIGHT = 1 << 17, 512
 #: Members in a cell on average, at least, however long they are.
 LEAST_MEMBERS = 16
+#: Times that a bucket of several cells is dealt.
+DEALS = 4
 Confirm = Callable[[np.ndarray, np.ndarray], bool]
 
 
@@ -44,21 +46,19 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(confirm: Confirm, most_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_cells(batches):
-            cell, node, prints, label = (batch.column(c).to_numpy() for c in ("cell", "node", "print", "label"))
-            label = label.copy()
-            words = batch.column("words")
+            cell, node, prints = (batch.column(c).to_numpy() for c in ("cell", "node", "print"))
+            words, label = batch.column("words"), node.copy()
             start, end = np.searchsorted(cell, cell), np.searchsorted(cell, cell, side="right")
-            links = []
             for step in range(1, int((end - start).max())):
                 i = np.flatnonzero(cell[step:] == cell[:-step])
                 i = i[(label[i] != label[i + step]) & (np.bitwise_count(prints[i] ^ prints[i + step]) <= most_bits)]
                 for a, b in zip(i.tolist(), (i + step).tolist()):
                     if label[a] != label[b] and confirm(*(np.frombuffer(words[k].as_buffer(), np.uint32) for k in (a, b))):
                         own = label[start[a]:end[a]]
-                        own[own == label[b]] = label[a]
-                        links.append((node[a], node[b]))
-            found = np.array(links, dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["u", "v"])
+                        own[(own == label[a]) | (own == label[b])] = min(label[a], label[b])
+            # A star around the smallest node of each component says as much as all its links.
+            linked = label != node
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(label[linked])], names=["u", "v"])
 
     return run
 
@@ -74,19 +74,9 @@ def linked_nodes(buckets: DataFrame, words: Callable[[DataFrame], DataFrame], co
     cells = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / CELL_WORDS)
     shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), cells.alias("cells")).filter("n > 1")
               .select("bucket", F.greatest(F.lit(1), F.least("cells", F.floor(F.col("n") / LEAST_MEMBERS))).alias("cells")))
-    members = buckets.drop("size").join(shared, "bucket").withColumn("label", F.col("node")).checkpoint()
-    texts = words(members.select("node").distinct()).checkpoint()
-    labels = links = None
-    for turn in count():
-        cell = F.xxhash64("bucket", F.pmod(F.xxhash64("node", F.lit(turn)), "cells"))
-        dealt = members.join(texts, "node").select(cell.alias("cell"), "node", "print", "label", "words")
-        found = (dealt.repartition("cell").sortWithinPartitions("cell")
-                 .mapInArrow(_compare(confirm, most_bits), "u bigint, v bigint").checkpoint())
-        if turn and found.isEmpty():
-            return labels
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(links).checkpoint()
-        members = (members.filter("cells > 1").drop("label").join(labels, "node", "left")
-                   .withColumn("label", F.coalesce("label", "node")))
-        apart = members.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
-        members = members.join(apart, "bucket", "left_semi").checkpoint()
+    members = buckets.drop("size").join(shared, "bucket").checkpoint()
+    deal = F.explode(F.sequence(F.lit(1), F.when(F.col("cells") > 1, DEALS).otherwise(1)))
+    dealt = (members.join(words(members.select("node").distinct()), "node").withColumn("deal", deal)
+             .select(F.xxhash64("bucket", "deal", F.pmod(F.xxhash64("node", "deal"), "cells")).alias("cell"), "node", "print", "words"))
+    links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(confirm, most_bits), "u bigint, v bigint")
+    return component_labels(links.distinct().checkpoint())
