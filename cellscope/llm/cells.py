@@ -2,9 +2,7 @@
 
 A bucket that fits into one cell is compared as a whole.  The members of a
 larger one are dealt over several cells by a hash, and that several times over,
-so that no task ever holds a whole hot bucket.  Each member then meets
-hundreds of others each time, which joins the copies of one text into one
-component; a pair that has no other relative in a hot bucket may be missed there.
+so that no task ever holds a whole hot bucket; a pair may be missed there.
 """
 
 from __future__ import annotations
@@ -13,21 +11,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.components import component_labels
 
-#: Words in a cell, where a member counts as ``LEAST_WEIGHT`` words or more: 256 short members.
-CELL_WORDS, LEAST_WEIGHT = 1 << 17, 512
-#: Members in a cell on average, at least, however long they are.
-LEAST_MEMBERS = 16
-#: Times that a bucket of several cells is dealt.
-DEALS = 4
+#: Words in a cell, where a member counts as ``LEAST_WEIGHT`` words or more: 8,192 short members.
+CELL_WORDS, LEAST_WEIGHT = 1 << 20, 128
+#: Steps after which finished cells are left out.
+STEPS = 16
 Confirm = Callable[[np.ndarray, np.ndarray], bool]
+Batches = Iterator[pa.RecordBatch]
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cells_of(bucket: str, node: str, parts: str) -> Column:
+    """The cells of a member; one of a bucket with several ``parts`` is dealt four times."""
+    deals = F.sequence(F.lit(1), F.when(F.col(parts) > 1, 4).otherwise(1))
+    return F.transform(deals, lambda deal: F.xxhash64(F.col(bucket), deal, F.pmod(F.xxhash64(F.col(node), deal), F.col(parts))))
+
+
+def whole_cells(batches: Batches) -> Batches:
     """The rows of sorted ``batches``, cut between cells only."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
@@ -43,40 +46,90 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(rest)
 
 
-def _compare(confirm: Confirm, most_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_cells(batches):
-            cell, node, prints = (batch.column(c).to_numpy() for c in ("cell", "node", "print"))
-            words, label = batch.column("words"), node.copy()
+def cell_pairs(cell: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows in the same cell, as arrays; a cell ends early once its ``state`` is the same everywhere and not 0."""
+    start = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+    owner = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(cell))))
+    end = np.append(start, len(cell))[owner + 1]
+    i, step = np.arange(len(cell)), 0
+    while True:
+        step += 1
+        i = i[i + step < end[i]]
+        if step % STEPS == 0:
+            low, high = np.minimum.reduceat(state, start), np.maximum.reduceat(state, start)
+            i = i[((low != high) | (low == 0))[owner[i]]]
+        if not len(i):
+            return
+        yield i, i + step
+
+
+def _near(batch: pa.RecordBatch, most_edits: Callable) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells which pairs of rows can be similar, by their sizes and the parities of their words."""
+    size, *odd = (batch.column(c).to_numpy() for c in ("size", "odd", "odd2"))
+    most = most_edits(size)
+
+    def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        k = np.maximum(most[i], most[j])
+        ok = np.abs(size[i] - size[j]) <= k
+        for bits in odd:
+            ok &= np.bitwise_count(bits[i].view(np.uint64) ^ bits[j].view(np.uint64)) <= 2 * k
+        return ok
+
+    return near
+
+
+def _with_company(most_edits: Callable) -> Callable[[Batches], Batches]:
+    """Only the rows that can be similar to another one in their cell."""
+    def run(batches: Batches) -> Batches:
+        for batch in whole_cells(batches):
+            near, found = _near(batch, most_edits), np.zeros(batch.num_rows, dtype=np.int8)
+            for i, j in cell_pairs(batch.column("cell").to_numpy(), found):
+                open_ = (found[i] & found[j]) == 0
+                i, j = i[open_], j[open_]
+                ok = near(i, j)
+                found[i[ok]] = found[j[ok]] = 1
+            yield batch.filter(pa.array(found > 0))
+
+    return run
+
+
+def _compare(confirm: Confirm, most_edits: Callable) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in whole_cells(batches):
+            cell, node = (batch.column(c).to_numpy() for c in ("cell", "node"))
+            near, words = _near(batch, most_edits), batch.column("words")
             start, end = np.searchsorted(cell, cell), np.searchsorted(cell, cell, side="right")
-            for step in range(1, int((end - start).max())):
-                i = np.flatnonzero(cell[step:] == cell[:-step])
-                i = i[(label[i] != label[i + step]) & (np.bitwise_count(prints[i] ^ prints[i + step]) <= most_bits)]
-                for a, b in zip(i.tolist(), (i + step).tolist()):
+            label = np.arange(1, len(node) + 1)
+            for i, j in cell_pairs(cell, label):
+                other = label[i] != label[j]
+                i, j = i[other], j[other]
+                ok = near(i, j)
+                for a, b in zip(i[ok].tolist(), j[ok].tolist()):
                     if label[a] != label[b] and confirm(*(np.frombuffer(words[k].as_buffer(), np.uint32) for k in (a, b))):
                         own = label[start[a]:end[a]]
                         own[(own == label[a]) | (own == label[b])] = min(label[a], label[b])
-            # A star around the smallest node of each component says as much as all its links.
-            linked = label != node
-            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(label[linked])], names=["u", "v"])
+            # A star around one node of each component says as much as all its links.
+            centre = node[label - 1]
+            linked = centre != node
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(centre[linked])], names=["u", "v"])
 
     return run
 
 
-def linked_nodes(buckets: DataFrame, words: Callable[[DataFrame], DataFrame], confirm: Confirm, most_bits: int) -> DataFrame:
+def linked_nodes(buckets: DataFrame, words: Callable[[DataFrame], DataFrame], confirm: Confirm, most_edits: Callable) -> DataFrame:
     """``node, label`` for every linked node; the label is the smallest node of its component.
 
-    ``buckets`` has ``bucket, node, print, size``, the size in words.  ``words``
-    gives ``node, words`` for a table of nodes, with 32 bits for each word.
-    ``confirm`` compares two such arrays whose fingerprints ``print`` differ in
-    ``most_bits`` at most.
+    ``buckets`` has ``bucket, node, size, odd, odd2``: the size in words, and 64 bits
+    twice of which an edit changes two at most.  ``words`` gives ``node, words``
+    for a table of nodes, with 32 bits for each word.  ``confirm`` compares two such
+    arrays, and ``most_edits`` tells how many edits a size allows.
     """
-    cells = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / CELL_WORDS)
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), cells.alias("cells")).filter("n > 1")
-              .select("bucket", F.greatest(F.lit(1), F.least("cells", F.floor(F.col("n") / LEAST_MEMBERS))).alias("cells")))
-    members = buckets.drop("size").join(shared, "bucket").checkpoint()
-    deal = F.explode(F.sequence(F.lit(1), F.when(F.col("cells") > 1, DEALS).otherwise(1)))
-    dealt = (members.join(words(members.select("node").distinct()), "node").withColumn("deal", deal)
-             .select(F.xxhash64("bucket", "deal", F.pmod(F.xxhash64("node", "deal"), "cells")).alias("cell"), "node", "print", "words"))
-    links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(confirm, most_bits), "u bigint, v bigint")
+    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
+    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), weight.alias("weight")).filter("n > 1")
+              .select("bucket", F.when(F.col("weight") <= CELL_WORDS, F.lit(1)).otherwise(F.ceil(2 * F.col("weight") / CELL_WORDS)).cast("bigint").alias("parts")))
+    dealt = buckets.join(shared, "bucket").select(F.explode(cells_of("bucket", "node", "parts")).alias("cell"), "node", "size", "odd", "odd2")
+    members = (dealt.repartition("cell").sortWithinPartitions("cell")
+               .mapInArrow(_with_company(most_edits), "cell bigint, node bigint, size int, odd bigint, odd2 bigint").checkpoint())
+    links = (members.join(words(members.select("node").distinct()), "node").repartition("cell").sortWithinPartitions("cell")
+             .mapInArrow(_compare(confirm, most_edits), "u bigint, v bigint"))
     return component_labels(links.distinct().checkpoint())
