@@ -1,8 +1,8 @@
 """Links among the members of hash buckets, compared inside cells of bounded size.
 
 A bucket that fits into one cell is compared as a whole.  The members of a
-larger one are dealt over several cells by a hash, and that several times over,
-so that no task ever holds a whole hot bucket; a pair may be missed there.
+larger one are cut into parts, and every two parts meet in a cell of their own,
+so that all pairs are compared and no task ever holds a whole hot bucket.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def cells_of(bucket: str, node: str, parts: str) -> Column:
-    """The cells of a member; one of a bucket with several ``parts`` is dealt four times."""
-    deals = F.sequence(F.lit(1), F.when(F.col(parts) > 1, 4).otherwise(1))
-    return F.transform(deals, lambda deal: F.xxhash64(F.col(bucket), deal, F.pmod(F.xxhash64(F.col(node), deal), F.col(parts))))
+    """The cells in which a member meets all others of its bucket, which is cut into ``parts``."""
+    own = F.pmod(F.xxhash64(node), F.col(parts))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1), lambda k: (k != own) | (F.col(parts) == 1))
+    return F.transform(others, lambda k: F.xxhash64(F.col(bucket), F.least(k, own), F.greatest(k, own)))
 
 
 def whole_cells(batches: Batches) -> Batches:
