@@ -4,7 +4,8 @@ Parser events of a page become lines, one for each block of text.  A line's
 ratio is its characters for each tag in it.  The ratios are smoothed along the
 page with a Gaussian, and a threshold at their mean clusters the lines into
 content and the rest.  The content region is the smallest container that holds
-the content cluster; all its blocks are returned, short ones too, apart from
+the whole content cluster and all headings, but never a part of an article;
+all its blocks are returned, short ones too, apart from
 elements that are marked as something other than the article.
 """
 
@@ -32,23 +33,25 @@ BLOCKS = CONTAINERS | SKIPPED - {"svg", "button", "select", "audio", "video", "o
     "address", "blockquote", "br", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "hr", "li", "ol", "p", "pre", "summary", "tbody", "tfoot", "th", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SIGMA = 2.0
 
 _KERNEL = np.exp(-np.arange(-6, 7) ** 2 / (2 * SIGMA ** 2))
 
 
 class PageLines(HTMLParser):
-    """Collects ``(text, tags, container)`` of every block outside skipped elements."""
+    """Collects ``(text, tags, container, heading)`` of every block outside skipped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parents = [(-1, "")]  # of each container: its parent and tag
         self.open: list[tuple[str, int]] = []  # containers and skipped elements; the latter have the number -1
         self.skipped = 0
         self.text: list[str] = []
         self.tags = 0
         self.container = 0
+        self.heading = False
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed, and counting them takes time
@@ -61,6 +64,8 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
+        if tag in BLOCKS:
+            self.heading = tag in HEADINGS
         marked = attrs and any(key in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for key, value in attrs)
         if tag in SKIPPED or marked and tag not in ("html", "body", "article", "main"):
             self.open.append((tag, -1))
@@ -78,6 +83,7 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.heading = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 for _, number in self.open[i:]:
@@ -96,7 +102,7 @@ class PageLines(HTMLParser):
         if self.text:
             line = " ".join("".join(self.text).split())
             if line:
-                self.lines.append((line, self.tags, self.container))
+                self.lines.append((line, self.tags, self.container, self.heading))
             self.text = []
             self.tags = 0
 
@@ -115,22 +121,22 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    sizes = np.array([len(line) for line, _, _ in page.lines], dtype=float)
-    content = content_cluster(sizes / np.array([max(1, tags) for _, tags, _ in page.lines]))
-    held = np.zeros(len(page.parents))
-    for size, (_, _, container) in zip(sizes[content], [line for line, c in zip(page.lines, content) if c]):
-        while container >= 0:
-            held[container] += size
+    sizes = np.array([len(line) for line, *_ in page.lines], dtype=float)
+    content = content_cluster(sizes / np.array([max(1, tags) for _, tags, *_ in page.lines]))
+    held = [0] * len(page.parents)
+    for (_, _, container, heading), c in zip(page.lines, content):
+        while (c or heading) and container >= 0:
+            held[container] += 1
             container = page.parents[container][0]
-    # Down from the whole page, into whatever container has the content to itself.
+    # Down from the whole page, into whatever container has the content and the headings to itself.
     region = 0
-    for i, (parent, tag) in enumerate(page.parents):
-        if parent == region and i and held[i] >= (0.5 if tag in ("article", "main") else 0.95) * held[region]:
+    for i, (parent, _) in enumerate(page.parents):
+        if i and parent == region and held[i] == held[region] and page.parents[region][1] not in ("article", "main"):
             region = i
     inside = [False] * len(page.parents)
     for i, (parent, _) in enumerate(page.parents):
         inside[i] = i == region or parent >= 0 and inside[parent]
-    return "\n".join(line for line, _, container in page.lines if inside[container])
+    return "\n".join(line for line, _, container, _ in page.lines if inside[container])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,14 @@ def test_article_text():
     assert main_text("just text &lt; and <p") .startswith("just text < and")
 
 
+def test_nothing_of_an_article_is_left_out():
+    body = "".join(f"<p>Paragraph {i} of the long body, with enough words in it to count as content.</p>" for i in range(40))
+    text = main_text(f'<body><article><h1>Heading</h1><p>The lead.</p><div class="entry">{body}</div></article></body>')
+    assert text.startswith("Heading\nThe lead.\nParagraph 0") and text.count("\n") == 41
+    text = main_text(f"<body><div><article><h2>One</h2>{body}</article><article><h2>Two</h2>{body[:len(body) // 2]}</article></div></body>")
+    assert text.startswith("One\nParagraph 0") and "\nTwo\nParagraph 0" in text
+
+
 def test_every_page_keeps_its_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, "x")], "page_id long, url string, html string, text string")
     assert sorted(len(r.text) for r in extract_text(pages).collect()) == [0] + [len(main_text(PAGE))] * 2
