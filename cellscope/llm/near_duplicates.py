@@ -27,8 +27,8 @@ from cellscope.llm.words import mix, shingle_sets, small_batches, split_words
 from cellscope.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-#: 24 bands of 6 bins: a pair at similarity 0.85 misses every bucket once in 80,000 times.
-BANDS, ROWS = 24, 6
+#: 30 bands of 5 bins: a pair at similarity 0.8 misses every bucket once in 140,000 times.
+BANDS, ROWS = 30, 5
 
 _BINS = BANDS * ROWS
 _PROBES = np.random.default_rng(3).integers(0, _BINS, (96, _BINS))
