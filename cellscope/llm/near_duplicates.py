@@ -9,13 +9,15 @@
    its members to a few centres, so edges grow with the members and not with
    their square.
 4. Every edge is confirmed on the full shingle sets.  Buckets whose members are
-   not yet all linked try further centres until no new link turns up.
+   not yet all linked try further centres until no new link turns up, and
+   then compare all remaining pairs.
 5. Connected components name each group after its smallest document id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from cellscope.session import checkpoint_root
 SHINGLE_WORDS = 5
 #: 30 bands of 5 bins: a pair at similarity 0.8 misses every bucket once in 140,000 times.
 BANDS, ROWS = 30, 5
+#: Bits in the sketch of a set; each tells whether an odd number of shingles fall on it.
+SKETCH_BITS = 4096
 
 _BINS = BANDS * ROWS
 _PROBES = np.random.default_rng(3).integers(0, _BINS, (96, _BINS))
@@ -96,6 +100,18 @@ def _similar(percent: int):
     return confirm
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        sets = shingle_sets(split_words(batch.column("text")), SHINGLE_WORDS)
+        bits = [np.packbits(np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1 > 0).tobytes() for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.binary())], names=["node", "sketch"])
+
+
+def _most_apart(percent: int, sizes: np.ndarray) -> np.ndarray:
+    """Shingles that only one of two similar sets may have, by the sum of their sizes."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -113,7 +129,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node", "size")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    labels = linked_nodes(buckets, alike, lambda _: texts, _similar(percent))
+    labels = linked_nodes(buckets, alike, lambda _: texts, _similar(percent), _sketches, partial(_most_apart, percent))
     named = (nodes.select("set_hash", "node").join(labels, "node", "left")
              .select("set_hash", F.coalesce("label", "node").alias("component")))
     component = F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component"))
