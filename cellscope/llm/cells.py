@@ -20,6 +20,8 @@ from cellscope.operators.components import component_labels
 CELL_WORDS, LEAST_WEIGHT = 1 << 20, 128
 #: Steps after which finished cells are left out.
 STEPS = 16
+#: More bits than the rows carry, to rule out pairs of long lines.
+PARITY_BITS = 512
 Confirm = Callable[[np.ndarray, np.ndarray], bool]
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,17 +96,28 @@ def _with_company(most_edits: Callable) -> Callable[[Batches], Batches]:
     return run
 
 
+def _parities(words: pa.Array) -> np.ndarray:
+    """``PARITY_BITS`` for each line, each telling whether an odd number of its words fall on it."""
+    size = np.array([len(w) // 4 for w in words.to_pylist()])
+    flat = np.frombuffer(b"".join(words.to_pylist()), np.uint32).astype(np.int64)
+    place = np.repeat(np.arange(len(size)) * PARITY_BITS, size) + flat % PARITY_BITS
+    odd = np.bincount(place, minlength=len(size) * PARITY_BITS) & 1 > 0
+    return np.packbits(odd).view(np.uint64).reshape(len(size), -1)
+
+
 def _compare(confirm: Confirm, most_edits: Callable) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in whole_cells(batches):
             cell, node = (batch.column(c).to_numpy() for c in ("cell", "node"))
             near, words = _near(batch, most_edits), batch.column("words")
             start, end = np.searchsorted(cell, cell), np.searchsorted(cell, cell, side="right")
-            label = np.arange(1, len(node) + 1)
+            label, most, bits = np.arange(1, len(node) + 1), most_edits(batch.column("size").to_numpy()), _parities(words)
             for i, j in cell_pairs(cell, label):
                 other = label[i] != label[j]
                 i, j = i[other], j[other]
                 ok = near(i, j)
+                i, j = i[ok], j[ok]
+                ok = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1) <= 2 * np.maximum(most[i], most[j])
                 for a, b in zip(i[ok].tolist(), j[ok].tolist()):
                     if label[a] != label[b] and confirm(*(np.frombuffer(words[k].as_buffer(), np.uint32) for k in (a, b))):
                         own = label[start[a]:end[a]]
