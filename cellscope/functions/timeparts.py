@@ -104,3 +104,13 @@ def event_time(t: Column | str) -> Column:
     Seconds past 59 carry into the next minute, as a count of seconds would.
     """
     return _build(t, _time)
+
+
+def epoch_seconds(t: str) -> Column:
+    """Seconds from 1970-01-01 to a ``timestamp_ntz`` column, free of time zones and clock changes."""
+    return F.expr(f"datediff({t}, DATE'1970-01-01') * 86400L + hour({t}) * 3600 + minute({t}) * 60 + second({t})")
+
+
+def epoch_hour(t: str) -> Column:
+    """Whole hours from 1970-01-01 to a ``timestamp_ntz`` column."""
+    return F.expr(f"datediff({t}, DATE'1970-01-01') * 24 + hour({t})")

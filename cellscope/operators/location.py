@@ -32,8 +32,12 @@ from cellscope.operators.relational import count_rows, dedupe, sum_measures, uni
 SIGNAL_REASONS = ("COL_COUNT_ERROR", "CELL_LEN_ERROR", "CELL_FORMAT_ERROR",
                   "NOT_FOUND_LAC", "TIME_FORMAT_ERROR")
 SIGNAL_WIDTH = 9
+UPDATE_WIDTH = 5
 PHONE_LENGTH = 11
 
+# Reasons a saved presence line is rejected, in the order the checks run.
+PRESENCE_REASONS = ("COL_COUNT_ERROR", "CELL_LENGTH_ERROR", "NUMBER_FORMAT_ERROR")
+
 # Reasons a dwell line is rejected, and the reason for a subscriber whose
 # dwell counts are all zero or negative.
 DWELL_REASONS = ("COL_COUNT_ERROR", "NUMBER_FORMAT_ERROR")
@@ -79,11 +83,14 @@ def phone_checks(width_col: Column | str, phone: Column | str,
             .when(~is_ascii_digits(phone, PHONE_LENGTH), SIGNAL_REASONS[2]))
 
 
-def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = False) -> DataFrame:
+def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = False,
+                     expected_width: int = SIGNAL_WIDTH) -> DataFrame:
     """Tag every signalling line with its grid, slot and first failing check.
 
     ``stations`` is the resolved station dictionary (``key, x, y``).  The
-    result keeps all input rows; ``reason`` is null for accepted lines.  With
+    result keeps all input rows; ``reason`` is null for accepted lines.
+    ``expected_width`` is the field count of the feed; all feeds carry time,
+    phone, lac and ci in fields 1 to 4.  With
     ``per_day`` the event date must also be a valid calendar date, and
     ``day`` is added.  The station lookup is a left join, so
     the station check can come before the time check as the rules require.
@@ -95,11 +102,21 @@ def validate_signals(signals: DataFrame, stations: DataFrame, per_day: bool = Fa
     if per_day:
         df = df.withColumn("day", event_day("time_text"))
         time_bad += " OR day IS NULL"
-    reason = F.expr(f"CASE {phone_checks_sql()}WHEN x IS NULL THEN '{SIGNAL_REASONS[3]}' "
+    reason = F.expr(f"CASE {phone_checks_sql(expected_width=expected_width)}WHEN x IS NULL THEN '{SIGNAL_REASONS[3]}' "
                     f"WHEN {time_bad} THEN '{SIGNAL_REASONS[4]}' END")
     return df.withColumn("reason", reason)
 
 
+def validate_updates(updates: DataFrame) -> DataFrame:
+    """Tag every location-update line with its first failing check of width, phone and time.
+
+    The station of an update need not be known.
+    """
+    tagged = parse_signals(updates).withColumn("event_time", event_time("time_text"))
+    return tagged.withColumn("reason", F.expr(f"CASE {phone_checks_sql(expected_width=UPDATE_WIDTH)}"
+                                              f"WHEN event_time IS NULL THEN '{SIGNAL_REASONS[4]}' END"))
+
+
 def accepted(tagged: DataFrame) -> DataFrame:
     """Rows that passed every check."""
     return tagged.filter(F.col("reason").isNull())
@@ -152,6 +169,45 @@ def segment_dwell(presence: DataFrame, ranges: Sequence[tuple[int, int]] = NIGHT
     return count_rows(presence.filter(in_ranges(F.col("slot"), ranges)), ["phone", "x", "y"])
 
 
+def presence_lines(tagged: DataFrame) -> DataFrame:
+    """Daily presence of a ``per_day`` validation as text: ``day, line`` of phone, x, y and slot."""
+    rows = dedupe(accepted(tagged), ["phone", "day", "x", "y", "slot"])
+    return rows.select("day", F.concat_ws("\t", "phone", "x", "y", "slot").alias("line"))
+
+
+def parse_presence(lines: DataFrame) -> DataFrame:
+    """Saved presence lines, typed and tagged with their first failing check.
+
+    A line has exactly four fields: a phone of eleven characters, and x, y and
+    slot as 32-bit integers.
+    """
+    texts = lines.select(java_width("line", TAB).alias("width"),
+                         *[field_of("line", TAB, i).alias(name) for i, name in enumerate(("phone", "x", "y", "slot"))])
+    typed = texts.select("width", "phone", *[strict_int(name).alias(name) for name in ("x", "y", "slot")])
+    return typed.withColumn("reason", F.expr(
+        f"CASE WHEN width <> 4 THEN '{PRESENCE_REASONS[0]}' "
+        f"WHEN length(phone) <> {PHONE_LENGTH} THEN '{PRESENCE_REASONS[1]}' "
+        f"WHEN x IS NULL OR y IS NULL OR slot IS NULL THEN '{PRESENCE_REASONS[2]}' END"))
+
+
+def anchor_grids(presence: DataFrame, ranges: dict[str, Sequence[tuple[int, int]]]) -> DataFrame:
+    """The busiest grid of each subscriber within several sets of slot ranges at once.
+
+    One row per phone with a struct ``x, y`` per name in ``ranges``, null
+    without presence in those slots.  All sets are counted in the same
+    aggregation, so presence is read once; the grids are those of
+    ``dominant_grid``.
+    """
+    counts = presence.groupBy("phone", "x", "y").agg(
+        *[F.count_if(in_ranges(F.col("slot"), r)).alias(f"_{name}") for name, r in ranges.items()])
+
+    def busiest(name: str) -> Column:
+        n = F.col(f"_{name}")
+        return F.min_by(F.struct("x", "y"), F.when(n > 0, F.struct(-n, "x", "y"))).alias(name)
+
+    return counts.groupBy("phone").agg(*[busiest(name) for name in ranges])
+
+
 def parse_dwell(dwell_lines: DataFrame) -> DataFrame:
     """Dwell archive lines in both layouts, typed and tagged with a reason.
 

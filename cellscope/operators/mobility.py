@@ -57,12 +57,11 @@ def anchor_stability(presence_daily: DataFrame, anchors: DataFrame,
         F.count("*").alias("night_days"))
 
 
-def anchor_flows(home: DataFrame, work: DataFrame) -> DataFrame:
-    """Subscribers per pair of home grid and work grid."""
-    h = home.select("phone", F.col("x").alias("home_x"), F.col("y").alias("home_y"))
-    w = work.select("phone", F.col("x").alias("work_x"), F.col("y").alias("work_y"))
-    return (h.join(w, on="phone", how="inner")
-            .groupBy("home_x", "home_y", "work_x", "work_y")
+def anchor_flows(anchors: DataFrame) -> DataFrame:
+    """Subscribers per pair of home grid and work grid, from ``anchor_grids`` named home and work."""
+    return (anchors.filter("home IS NOT NULL AND work IS NOT NULL")
+            .groupBy(F.col("home.x").alias("home_x"), F.col("home.y").alias("home_y"),
+                     F.col("work.x").alias("work_x"), F.col("work.y").alias("work_y"))
             .agg(F.count("*").alias("subscribers")))
 
 

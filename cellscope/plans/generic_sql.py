@@ -39,3 +39,10 @@ SELECT phone, day, count(*) AS n FROM on_tag WHERE reason IS NULL GROUP BY phone
 
 ONLINE_REJECT_REPORT_SQL = with_(ONLINE) + """
 SELECT reason, count(*) AS n FROM on_tag WHERE reason IS NOT NULL GROUP BY reason"""
+
+TRAFFIC_ROLLUP_SQL = with_(LABELS, REGIONS) + """
+SELECT region, label, brand, CAST(sum(c6) AS BIGINT) AS visits, CAST(sum(c7) AS BIGINT) AS bytes, count(DISTINCT c0) AS subscribers
+FROM (SELECT coalesce(r.region, '未知') AS region, c3 AS label, c8 AS brand, c0, c6, c7
+      FROM lb_tag LEFT JOIN regions r ON length(c0) >= 7 AND length(r.prefix) = 7 AND substr(c0, 1, 7) = r.prefix
+      WHERE reason IS NULL)
+GROUP BY CUBE (region, label, brand) HAVING count(*) > 0"""

@@ -19,10 +19,16 @@ from cellscope.operators import aggregate as agg
 from cellscope.operators import location as loc
 from cellscope.operators import stations as st
 from cellscope.operators import usage as us
+from cellscope.operators.neighbours import REGISTER_REASONS, nearest_stations, register_lines, register_positions
+from cellscope.operators.relational import union_inputs
+from cellscope.operators.timelines import last_sightings
 from cellscope.sources import sinks
 from cellscope.sources.dictionaries import (region_dictionary, region_dictionary_skipped,
                                             station_dictionary, station_dictionary_rejects)
-from cellscope.sources.tables import LineTables, read_days, within_days
+from cellscope.sources.tables import LineTables, read_days, read_text_lines, within_days
+
+# Feeds of signalling events with their field counts.
+SIGNAL_FEEDS = {"signal_log": loc.SIGNAL_WIDTH, "online_log": loc.UPDATE_WIDTH}
 
 
 def observe_reasons(tagged: DataFrame, reasons: Sequence[str], name: str,
@@ -77,6 +83,52 @@ def run_segment_dwell(spark: SparkSession, root: str, out: str,
     return _counts(obs)
 
 
+def run_save_presence(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Save the daily presence of all signal feeds as text; return reject counts by feed and reason.
+
+    Lines hold phone, x, y and slot; each feed and event day has a folder
+    ``feed=<feed>/day=<day>`` below ``out``.
+    """
+    t = LineTables(spark, root)
+    stations = station_dictionary(t.station_grid)
+    saved, observed = [], {}
+    for feed, width in SIGNAL_FEEDS.items():
+        tagged, observed[feed] = observe_reasons(loc.validate_signals(getattr(t, feed), stations, True, width),
+                                                 loc.SIGNAL_REASONS, f"{feed}_rejects")
+        saved.append(loc.presence_lines(tagged).select(F.lit(feed).alias("feed"), "day", "line"))
+    # Rebalancing gives each folder as few files as its size needs.
+    sinks.write_folders(union_inputs(*saved).hint("rebalance", "feed", "day"), out, ["feed", "day"])
+    return {f"{feed}.{reason}": n for feed, obs in observed.items() for reason, n in _counts(obs).items()}
+
+
+def run_presence_dwell(spark: SparkSession, folders: Sequence[str], out: str,
+                       ranges: Sequence[tuple[int, int]] = loc.NIGHT_RANGES) -> dict[str, int]:
+    """Write ``phone, x, y, n`` dwell counts of saved presence folders, read together."""
+    loc.check_ranges(ranges)
+    for folder in folders:
+        _distinct_output(out, folder)
+    parsed, obs = observe_reasons(loc.parse_presence(read_text_lines(spark, folders)), loc.PRESENCE_REASONS, "presence_rejects")
+    sinks.write_delimited(loc.segment_dwell(loc.accepted(parsed), ranges), out)
+    return _counts(obs)
+
+
+def run_update_grids(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write where each subscriber was last seen before each location update, as a table."""
+    t = LineTables(spark, root)
+    updates, obs = observe_reasons(loc.validate_updates(t.online_log), loc.SIGNAL_REASONS, "update_rejects")
+    signals = loc.clean_signal_rows(loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True))
+    seen = last_sightings(loc.accepted(updates).select("file", "pos", "phone", "event_time"), signals)
+    seen.write.mode("errorifexists").parquet(out)
+    return _counts(obs)
+
+
+def run_station_neighbours(spark: SparkSession, root: str, out: str, count: int = 5) -> dict[str, int]:
+    """Write the nearest stations of each station as text; return the register lines left out by reason."""
+    lines, obs = observe_reasons(register_lines(LineTables(spark, root).station_wide), REGISTER_REASONS, "register_rejects")
+    sinks.write_delimited(nearest_stations(register_positions(lines), count), out)
+    return _counts(obs)
+
+
 def run_merge_dwell(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write merged ``phone, x, y, n`` dwell counts of all archived runs."""
     parsed, obs = observe_reasons(loc.parse_dwell(LineTables(spark, root).dwell_archive),

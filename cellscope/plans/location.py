@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.fields import directory_day
 from cellscope.functions.timeparts import event_day
 from cellscope.operators import location as loc
-from cellscope.operators import mobility
+from cellscope.operators import basins, mobility
 from cellscope.operators.components import grid_regions
 from cellscope.operators.usage import attach_region
 from cellscope.sources.dictionaries import region_dictionary, station_dictionary
@@ -128,14 +128,19 @@ def work_anchor(spark: SparkSession, root: str) -> DataFrame:
     return loc.anchor_location(t.signal_log, station_dictionary(t.station_grid), loc.OFFICE_RANGES)
 
 
+def home_and_work(spark: SparkSession, root: str) -> DataFrame:
+    """Night home grid and office-hours work grid of each subscriber, from one pass over the feed."""
+    return loc.anchor_grids(_presence(spark, root, per_day=True), {"home": loc.NIGHT_RANGES, "work": loc.OFFICE_RANGES})
+
+
 def home_work_flows(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers per pair of night home grid and work grid."""
-    t = LineTables(spark, root)
-    presence = _shared(loc.grid_presence(t.signal_log, station_dictionary(t.station_grid),
-                                         per_day=True))
-    home = loc.dominant_grid(loc.segment_dwell(presence, loc.NIGHT_RANGES))
-    work = loc.dominant_grid(loc.segment_dwell(presence, loc.OFFICE_RANGES))
-    return mobility.anchor_flows(home, work)
+    return mobility.anchor_flows(home_and_work(spark, root))
+
+
+def commute_basins(spark: SparkSession, root: str) -> DataFrame:
+    """Grids grouped by where following the strongest commuting flows leads."""
+    return basins.commute_basins(home_work_flows(spark, root))
 
 
 def anchor_runner_up(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,9 @@ NIGHT_ANCHOR_SQL = with_(*_NIGHT) + "SELECT phone, x, y, n FROM night"
 
 WORK_ANCHOR_SQL = with_(*_SIG, PRESENCE_DAILY, *_WORK) + "SELECT phone, x, y, n FROM work"
 
-HOME_WORK_FLOWS_SQL = with_(*_NIGHT, *_WORK) + """
+HOME_WORK_PARTS = (*_NIGHT, *_WORK)
+
+HOME_WORK_FLOWS_SQL = with_(*HOME_WORK_PARTS) + """
 SELECT h.x AS home_x, h.y AS home_y, w.x AS work_x, w.y AS work_y, count(*) AS subscribers
 FROM night h JOIN work w ON h.phone = w.phone GROUP BY ALL"""
 

@@ -65,6 +65,11 @@ def write_lines(df: DataFrame, path: str, column: str, line_sep: str = "\n") ->
      .option("lineSep", line_sep).text(path))
 
 
+def write_folders(df: DataFrame, path: str, folders: list[str]) -> None:
+    """Write the one text column beside ``folders`` as lines, with a ``name=value`` folder per value of each."""
+    df.write.mode("errorifexists").partitionBy(*folders).text(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, replacing a previous run's output at ``path``."""
     writer = df.write.mode("overwrite")
