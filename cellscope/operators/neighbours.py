@@ -83,16 +83,14 @@ def nearest_stations(stations: DataFrame, count: int = 5) -> DataFrame:
                  .filter("lac <> near_lac OR ci <> near_ci")
                  .select("lac", "ci", "near_lac", "near_ci", _distance("lat", "lon", "lat2", "lon2").alias("distance_m")))
         ranked = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
-        if size >= 2 * EARTH_RADIUS:  # the cells searched hold all stations
-            found.append(ranked)
-            break
-        # One metre less than the cell's edge, because distances are rounded.
-        done = ranked.groupBy("lac", "ci").agg(F.max("rank").alias("n"), F.max("distance_m").alias("far")).filter(
-            (F.col("n") == count) & (F.col("far") < size - 1))
-        ranked = ranked.join(done.select("lac", "ci"), ["lac", "ci"]).checkpoint()
-        found.append(ranked)
-        searched = searched.join(ranked.select("lac", "ci").distinct(), ["lac", "ci"], "left_anti").checkpoint()
-        if searched.isEmpty():
+        if size < 2 * EARTH_RADIUS:  # else the cells searched hold all stations
+            # One metre less than the cell's edge, because distances are rounded.
+            station = Window.partitionBy("lac", "ci")
+            ranked = ranked.withColumn("complete", (F.count("*").over(station) == count)
+                                       & (F.max("distance_m").over(station) < size - 1)).filter("complete")
+        found.append(ranked.select("lac", "ci", "rank", "near_lac", "near_ci", "distance_m").checkpoint())
+        searched = searched.join(found[-1].select("lac", "ci").distinct(), ["lac", "ci"], "left_anti")
+        if size >= 2 * EARTH_RADIUS or searched.isEmpty():
             break
         size *= GROWTH
-    return reduce(DataFrame.unionByName, found).select("lac", "ci", "rank", "near_lac", "near_ci", "distance_m")
+    return reduce(DataFrame.unionByName, found)
