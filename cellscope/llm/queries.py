@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.decontamination import find_items
+from cellscope.llm.fill_middle import fill_in_middle, original_text
 from cellscope.llm.html_text import extract_text
 from cellscope.llm.line_dedup import without_repeated_lines
 from cellscope.llm.near_duplicates import near_duplicates
@@ -19,6 +20,7 @@ from cellscope.llm.packing import pack
 from cellscope.llm.quality import fit_quality, score_quality
 from cellscope.llm.quality_rules import COUNTS, apply_rules, fit_rules
 from cellscope.llm.secret_scan import BASE_RULES, MORE_RULES, find_secrets, span_text
+from cellscope.llm.simhash import similar_documents
 from cellscope.llm.toxicity import fit_toxicity, score_toxicity
 from cellscope.llm.warc import read_records, write_archives
 from cellscope.session import scratch_path
@@ -102,3 +104,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier one has already."""
     return without_repeated_lines(_table(spark, root, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group of close fingerprints."""
+    return similar_documents(_table(spark, root, "documents"))
+
+
+def middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: its form, its parts and digests of it and of the text rebuilt from it."""
+    return fill_in_middle(_table(spark, root, "documents")).select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(), 256).alias("restored_sha256"))
