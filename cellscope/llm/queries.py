@@ -21,6 +21,7 @@ from cellscope.llm.quality import fit_quality, score_quality
 from cellscope.llm.quality_rules import COUNTS, apply_rules, fit_rules
 from cellscope.llm.secret_scan import BASE_RULES, MORE_RULES, find_secrets, span_text
 from cellscope.llm.simhash import similar_documents
+from cellscope.llm.token_alignment import align_tokenizers
 from cellscope.llm.toxicity import fit_toxicity, score_toxicity
 from cellscope.llm.warc import read_records, write_archives
 from cellscope.session import scratch_path
@@ -116,3 +117,9 @@ def middle_last(spark: SparkSession, root: str) -> DataFrame:
     return fill_in_middle(_table(spark, root, "documents")).select(
         "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
         F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(), 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how well their tokens correspond."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

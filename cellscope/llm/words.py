@@ -61,8 +61,8 @@ class Words(NamedTuple):
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offsets of its rows; null is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string (UTF-8) or binary column and the offsets of its rows; null is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
