@@ -13,10 +13,12 @@ sent to every task; links of all other pairs are joined with theirs.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,12 @@ from cellscope.session import scratch_path
 
 #: A pair with at least this share of all links is frequent, so there are at most so many of them.
 FREQUENT_PAIRS = 1 << 20
-#: Bytes of aligned words that a Python worker remembers.
-CACHE_BYTES = 1 << 27
+#: Bytes of words and their ids that a Python worker remembers.
+CACHE_BYTES = 3 << 26
 #: Links that a task collects before it adds them up.
 BUFFERED_LINKS = 1 << 22
 
-#: A space that may not be cut at, because it touches other white space or an end of the text.
+#: A space that touches other white space or an end of the text.
 _JOINED_SPACE = re.compile(r" \s|\s |\A | \Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -41,12 +43,12 @@ MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
 def split_at_spaces(text: str) -> list[str]:
-    """Cut a text at single spaces between other characters.
+    """Cut a text at single spaces between other characters; an empty text has no parts.
 
-    Tokens of either tokenizer hold a space only at their start, so the parts,
-    each with a space before it, have the same tokens as the whole.
+    Tokens of either tokenizer hold such a space only at their start, so the
+    parts, each with a space before it, have the same tokens as the whole.
     """
-    return _SINGLE_SPACE.split(text) if _JOINED_SPACE.search(text) else text.split(" ")
+    return _SINGLE_SPACE.split(text) if _JOINED_SPACE.search(text) else text.split(" ") if text else []
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -59,82 +61,103 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligner:
-    """Aligns texts, and remembers the words that it has seen.
+class Alignment(NamedTuple):
+    """Measures and groups of several texts, and the links of text ``i`` in ``first[i]:first[i + 1]``."""
 
-    The links of a text are numbers ``a * size_b + b`` for ids ``a`` and ``b``.
-    """
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[bytes]
+    first: np.ndarray
+    pairs: np.ndarray  # different links of a text, as a * size_b + b for ids a and b
+    counts: np.ndarray  # how often the text has them
+
+
+class Aligner:
+    """Two tokenizers with the bytes that their tokens stand for."""
 
     def __init__(self, byte_file: str, piece_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_file=piece_file)
+        size_a, self.size_b = self.a.get_vocab_size(), self.b.get_piece_size()
+        if size_a * self.size_b > 1 << 32:
+            raise ValueError("the vocabularies have more than 2^32 pairs of ids")
         symbols = _byte_symbols()
-        self.bytes_a = {i: bytes(symbols[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if symbols.keys() >= set(token)}
-        self.size_b = self.b.get_piece_size()
+        tokens = map(self.a.id_to_token, range(size_a))
+        self.bytes_a = [bytes(symbols.get(c, 32) for c in token or "") for token in tokens]
         pieces = map(self.b.id_to_piece, range(self.size_b))
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
-        if self.a.get_vocab_size() * self.size_b > 1 << 32:
-            raise ValueError("the vocabularies have more than 2^32 pairs of ids")
-        self.forget()
-
-    def forget(self) -> None:
-        self.groups: dict[str, bytes] = {}
-        self.links: dict[str, bytes] = {}
-        self.tokens_a: dict[str, int] = {}
-        self.size, self.unequal = 0, set()
-
-    def align(self, text: str) -> tuple[int, bytes, np.ndarray] | None:
-        """Tokens of the first tokenizer, the groups as text and the links; None if the tokens don't spell the text."""
-        if self.size > CACHE_BYTES:
-            self.forget()
-        words = split_at_spaces(text)
-        new = [word for word in {*words} if word not in self.groups]
-        if new:
-            self._learn(new)
-        if self.unequal and not self.unequal.isdisjoint(words):
-            return None
-        return (sum(map(self.tokens_a.__getitem__, words)), b";".join(map(self.groups.__getitem__, words)),
-                np.frombuffer(b"".join(map(self.links.__getitem__, words)), dtype=np.uint32))
+        self.length_a, self.length_b = (np.array([*map(len, spelt)]) for spelt in (self.bytes_a, self.bytes_b))
+        # Ids as they are written in groups: what follows depends on whether a group's half ends.
+        self.written = [f"{i}{mark}".encode() for size, end in ((size_a, "|"), (self.size_b, ";")) for i in range(size) for mark in (",", end)]
+        self.written_length = np.array([*map(len, self.written)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids_a: dict[str, bytes] = {}
+        self.ids_b: dict[str, bytes] = {}
+        self.misspelt: set[str] = set()
+        self.remembered = 0
 
     def _learn(self, words: list[str]) -> None:
         encoded = self.a.encode_batch([" " + word for word in words], add_special_tokens=False)
         for word, a, b in zip(words, (e.ids for e in encoded), self.b.encode(words, num_threads=1)):
-            spelt = (" " + word).encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == spelt == b"".join(map(self.bytes_b.__getitem__, b)):
-                groups, links = self._align_ids(a, b)
-            else:
-                groups, links = b"", b""
-                self.unequal.add(word)
-            self.groups[word], self.links[word], self.tokens_a[word] = groups, links, len(a)
-            self.size += 300 + 2 * len(word) + len(groups) + len(links)
-
-    def _align_ids(self, a: list[int], b: list[int]) -> tuple[bytes, bytes]:
-        groups, links = [], array("I")
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-        while True:
-            links.append(a[i] * self.size_b + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                if i == len(a):
-                    return ";".join(groups).encode(), links.tobytes()
-                first_a, first_b = i, j
-            if step_a:
-                end_a += len(self.bytes_a[a[i]])
-            if step_b:
-                end_b += len(self.bytes_b[b[j]])
+            if not b"".join(map(self.bytes_a.__getitem__, a)) == (" " + word).encode() == b"".join(map(self.bytes_b.__getitem__, b)):
+                self.misspelt.add(word)
+            self.ids_a[word], self.ids_b[word] = array("I", a).tobytes(), array("I", b).tobytes()
+            self.remembered += 300 + 2 * len(word) + 4 * (len(a) + len(b))
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Packed ids of both tokenizers for each text; none if they don't spell the text with a space before it."""
+        if self.remembered > CACHE_BYTES:
+            self._forget()
+        split = [*map(split_at_spaces, texts)]
+        if new := list({word for words in split for word in words if word not in self.ids_a}):
+            self._learn(new)
+        return [(b"", b"") if self.misspelt and not self.misspelt.isdisjoint(words) else
+                (b"".join(map(self.ids_a.__getitem__, words)), b"".join(map(self.ids_b.__getitem__, words))) for words in split]
+
+    def align(self, texts: list[str]) -> Alignment:
+        """Align several texts at once, as if they were one."""
+        packed = [*zip(*self.encode(texts))]
+        a, b = (np.frombuffer(b"".join(ids), dtype=np.uint32).astype(np.int64) for ids in packed)
+        first_a, first_b = (np.cumsum([0, *map(len, ids)]) // 4 for ids in packed)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        text_ends = np.append(0, ends_a)[first_a]
+
+        ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        again = np.append(ends[1:] == ends[:-1], False)[:len(ends)]
+        common, ends = ends[again], ends[~again]
+        links = a[np.searchsorted(ends_a, ends)] * self.size_b + b[np.searchsorted(ends_b, ends)]
+        first_link = np.searchsorted(ends, text_ends, side="right")
+        owner = np.repeat(np.arange(len(texts)), np.diff(first_link))
+        pairs, counts = np.unique((owner << 32 | links).astype(np.uint64), return_counts=True)
+
+        first_group = np.searchsorted(common, text_ends, side="right")
+        # A token is written behind its own side's earlier tokens and the other side's tokens of earlier groups;
+        # second ids also follow the first ids of their own group.
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        place_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
+        place_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")
+        written = np.empty(len(a) + len(b), dtype=np.int64)
+        written[place_a] = 2 * a + np.append(group_a[1:] != group_a[:-1], True)[:len(a)]
+        written[place_b] = 2 * (len(self.length_a) + b) + np.append(group_b[1:] != group_b[:-1], True)[:len(b)]
+        line = b"".join(map(self.written.__getitem__, written.tolist()))
+        at = np.append(0, np.cumsum(self.written_length[written]))[first_a + first_b].tolist()
+        return Alignment(np.diff(first_a), np.diff(first_b), np.diff(first_group), np.diff(first_link),
+                         [line[x:max(x, y - 1)] for x, y in zip(at, at[1:])],
+                         np.searchsorted(pairs >> np.uint64(32), np.arange(len(texts) + 1)), pairs.astype(np.uint32), counts.astype(np.uint32))
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_file: str, piece_file: str) -> Aligner:
-    """The aligner of a Python worker, which later tasks find with its words."""
+    """The tokenizers of a Python worker, loaded once for all its tasks."""
     return Aligner(byte_file, piece_file)
 
 
@@ -143,19 +166,11 @@ def _aligned_texts(texts: DataFrame, byte_file: str, piece_file: str) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_file, piece_file)
         for batch in small_batches(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                aligned = aligner.align(text)
-                if aligned is None:
-                    rows.append((0, 0, 0, 0, "", b"", b""))
-                    continue
-                n_a, groups, links = aligned
-                pairs, counts = np.unique(links, return_counts=True)
-                n_groups = groups.count(b";") + 1
-                # Every token but the first of a group's two adds one link.
-                rows.append((n_a, len(links) + n_groups - n_a, n_groups, len(links), hashlib.sha256(groups).hexdigest(),
-                             pairs.tobytes(), counts.astype(np.uint32).tobytes()))
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()] + [pa.binary()] * 2)]
+            found = aligner.align(batch.column("text").to_pylist())
+            digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in found.groups]
+            ends = pa.array(4 * found.first, pa.int32()).buffers()[1]
+            packed = [pa.Array.from_buffers(pa.binary(), len(digests), [None, ends, pa.py_buffer(column)]) for column in (found.pairs, found.counts)]
+            columns = [pa.array(column, pa.int64()) for column in found[:4]] + [pa.array(digests, pa.string()), *packed]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("copies"), *columns],
                                              names=[column.split()[0] for column in schema.split(", ")])
 

@@ -69,5 +69,14 @@ def test_no_documents(spark):
 
 def test_no_token_holds_a_space_after_another_character():
     aligner = ta.Aligner(*FILES)
-    texts = [token.decode("utf-8", "replace") for token in [*aligner.bytes_a.values(), *aligner.bytes_b]]
+    texts = [token.decode("utf-8", "replace") for token in aligner.bytes_a + aligner.bytes_b]
     assert not [text for text in texts if re.search(r"\S ", text)]
+
+
+def test_words_have_the_tokens_of_the_whole_text(monkeypatch):
+    aligner = ta.Aligner(*FILES)
+    text = " ".join(t for t in TEXTS if t)
+    in_words = aligner.encode([text])
+    aligner._forget()
+    monkeypatch.setattr(ta, "split_at_spaces", lambda text: [text])
+    assert aligner.encode([text]) == in_words
