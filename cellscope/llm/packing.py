@@ -19,6 +19,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -31,7 +32,7 @@ from cellscope.llm.words import small_batches
 
 #: Tokens that a task collects before it packs them.
 BLOCK_TOKENS = 1 << 19
-#: Bytes of words and ids that a task remembers, to tokenize a repeated word once.
+#: Bytes of words and ids that a Python worker remembers, to tokenize a repeated word once.
 CACHE_BYTES = 3 << 26
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -70,7 +71,7 @@ class WordTokenizer:
         split = [_lower(text or "").replace("\n", " ").split(" ") for text in texts]
         new = {word for words in split for word in words if word not in self.known}
         # A word and the punctuation after it are tokenized apart, so "end" also serves "end," and "end.".
-        parts = {word: (core, word[len(core):]) for word in new if (core := word.rstrip(_PUNCTUATION)) != word and core[-1:].isalpha()}
+        parts = {word: (core, word[len(core):]) for word in new if (core := word.rstrip(_PUNCTUATION)) != word and core.lower()[-1:].isalpha()}
         unseen = list({part for word in new for part in parts.get(word, (word,)) if part not in self.known})
         for at in range(0, len(unseen), 4096):
             self._learn(unseen[at:at + 4096])
@@ -97,6 +98,12 @@ class WordTokenizer:
         self.size += 150 + len(word) + len(ids)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """The tokenizer of a Python worker, which later tasks find with the words that it knows."""
+    return WordTokenizer(path, end_id)
+
+
 def balanced_windows(sizes: list[int], count: int) -> list[list[int]]:
     """Deal items to at most ``count`` windows of nearly equal sums; returns each one's item numbers."""
     # A partial partition lists its windows by falling sum, without the empty ones.
@@ -163,7 +170,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: i
     ignore case and split texts at white space and punctuation.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file, end_id)
+        tokenizer = _tokenizer(tokenizer_file, end_id)
         sequence = TaskContext.get().partitionId() << 36
         block: list[tuple[int | None, np.ndarray]] = []
         tokens = 0

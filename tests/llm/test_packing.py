@@ -30,7 +30,7 @@ def test_blocks_have_no_padding():
 def test_pieces_rebuild_every_document(spark):
     texts = [None, "", "Hello, World! it's 2024", "tab\tand\x0bmore spaces İstanbul é", "word " * 9000, "x" * 3000,
              "\n\n a\r\nb  c", "J\u030c \u03a3\u0391\u03a3. don't, DON'T!! end). #tag *** 5, 5!! x'", "e\u0301, E\u0301! \u01c4 \x1c\x85\u2003z ...a.b,,",
-             "word " * 10]
+             "word " * 10, "\u03a3 \u0130, \u0130. x"]
     rows = [(i, t, "extra") for i, t in enumerate(texts)] + [(2, texts[2], "again"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string").coalesce(1)
     got = pack(docs, FILE).collect()
