@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 100
 #: Neighbouring records are read together across gaps of up to GAP_BYTES, and up to READ_BYTES at once.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
+#: Compressed bytes of archives for each reading task.
+TASK_BYTES = 1 << 22
 
 INDEX = "file string, offset bigint, length bigint, url string, digest string, page_id bigint"
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -121,7 +123,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     data = file.read_at(end - start, start)
                 yield pa.RecordBatch.from_pylist([_parse(data[a - start:a - start + n]) for a, n in parts], schema)
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small however large the archives are, so their bytes decide on the number of tasks.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORD)
 
 

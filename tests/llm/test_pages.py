@@ -1,5 +1,7 @@
 import hashlib
+import random
 
+from cellscope.llm import warc
 from cellscope.llm.html_text import extract_text, main_text
 from cellscope.llm.warc import coalesced, read_records, write_archives
 
@@ -49,6 +51,14 @@ def test_archives_give_back_every_page(spark, out_dir):
     assert write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_reading_tasks_grow_with_the_archives(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 4000)
+    pages = spark.createDataFrame([(i, "u", random.Random(i).randbytes(500).hex()) for i in range(60)], "page_id long, url string, html string")
+    index = write_archives(pages.coalesce(1), f"file://{out_dir}/many")
+    records = read_records(index, f"file://{out_dir}/many")
+    assert records.count() == 60 and records.rdd.getNumPartitions() > 5
+
+
 def test_neighbouring_ranges_are_read_together():
     reads = list(coalesced([("a", 0, 10), ("a", 10, 5), ("a", 100_000, 5), ("b", 0, 3)]))
     assert reads == [("a", 0, 15, [(0, 10), (10, 5)]), ("a", 100_000, 100_005, [(100_000, 5)]), ("b", 0, 3, [(0, 3)])]
