@@ -75,7 +75,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
     for step in range(1, steps + 1):
         gaps = np.exp(cut[1:])
         theta = np.cumsum(np.concatenate((cut[:1], gaps)))
-        tail = 1 / (1 + np.exp(np.clip(theta[None, :] - (features @ w)[:, None], -30, 30)))
+        tail = 1 / (1 + np.exp(np.clip(theta[None, :] - (features @ w.astype(features.dtype))[:, None], -30, 30)))
         # P(grade) is the difference of two neighbouring tails; slope has the derivative of its logarithm by each tail's logit.
         upper = np.concatenate((np.ones((len(tail), 1)), tail), axis=1)
         lower = np.concatenate((tail, np.zeros((len(tail), 1))), axis=1)
@@ -85,7 +85,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
         slope = edge * ((grades[:, None] == k).astype(float) - (grades[:, None] == k - 1)) * (at_least | (grades[:, None] == k - 1))
         by_theta = -slope.sum(axis=0) / n
         by_cut = np.concatenate(([by_theta.sum()], [by_theta[i:].sum() * gaps[i - 1] for i in range(1, top)]))
-        gradient = np.concatenate((features.T @ slope.sum(axis=1) / n - penalty * w, by_cut))
+        gradient = np.concatenate((features.T @ slope.sum(axis=1).astype(features.dtype) / n - penalty * w, by_cut))
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
         move = 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         w, cut = w + move[:len(w)], cut + move[len(w):]
@@ -99,9 +99,16 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, grade: str, rows: int
             x = text_features(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in x], pa.binary()), batch.column("label")], names=["x", "label"])
 
-    sample = labelled_sample(documents, ratings, grade, rows).mapInArrow(features, "x binary, label int").toPandas()
-    x = np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(-1, FEATURES)
-    return fit_ordinal(x, sample["label"].to_numpy(int))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema([("x", pa.binary()), ("label", pa.int32())]))
+        x = np.frombuffer(b"".join(sample.column("x").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
+        model = fit_ordinal(x, sample.column("label").to_numpy().astype(int))
+        yield pa.RecordBatch.from_arrays([pa.array([column]) for column in model], names=["weights", "thresholds"])
+
+    # One task holds the sample, whose size is bounded; the driver gets the model only.
+    sample = labelled_sample(documents, ratings, grade, rows).mapInArrow(features, "x binary, label int")
+    model = sample.repartition(1).mapInArrow(fit, "weights array<double>, thresholds array<double>").first()
+    return QualityModel(*map(np.array, model)) if model else fit_ordinal(np.zeros((0, FEATURES)), np.zeros(0, int))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, wanted: int = 1, least: float = 0.5) -> DataFrame:

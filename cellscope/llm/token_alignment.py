@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.words import small_batches
-from cellscope.session import scratch_path
+from cellscope.session import stored
 
 #: A pair with at least this share of all links is frequent, so there are at most so many of them.
 FREQUENT_PAIRS = 1 << 20
@@ -241,12 +241,6 @@ def _measured_texts(spark: SparkSession, aligned: DataFrame, counted: DataFrame)
     return aligned.select(*kept, "pairs", "counts").mapInArrow(run, schema)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def align_tokenizers(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Measures of each document's alignment between a byte-level and a piece tokenizer.
 
@@ -264,11 +258,11 @@ def align_tokenizers(documents: DataFrame, byte_file: str, piece_file: str) -> D
     """
     spark = documents.sparkSession
     texts = documents.filter("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
-    aligned = _written(_aligned_texts(texts.select("text", "copies", F.sha2("text", 256).alias("digest")), byte_file, piece_file), "aligned")
+    aligned = stored(_aligned_texts(texts.select("text", "copies", F.sha2("text", 256).alias("digest")), byte_file, piece_file), "aligned")
     counts = pair_counts(aligned).withColumn("id_b", F.col("pair") % _aligner(byte_file, piece_file).size_b).checkpoint()
     highest = counts.groupBy("id_b").agg(F.max("n").alias("highest"))
     counted = counts.join(highest, "id_b").select("pair", "n", (F.col("n") == F.col("highest")).alias("best")).checkpoint()
-    measured = _written(_measured_texts(spark, aligned, counted), "measured")
+    measured = stored(_measured_texts(spark, aligned, counted), "measured")
     rare = measured.select("digest", F.inline("rare")).join(counted, "pair").groupBy("digest").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"), F.sum(F.col("times") * F.col("n")).alias("rare_sum"))
     whole = measured.drop("rare").join(rare, "digest", "left").select(
