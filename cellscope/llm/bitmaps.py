@@ -17,9 +17,9 @@ def bitmap(hashes: DataFrame) -> np.ndarray:
     """The bitmap of the column ``hash``; at most ``BITS / 64`` numbers reach the driver."""
     rows = (hashes.select(F.pmod("hash", F.lit(BITS)).alias("place"))
             .groupBy((F.col("place") / 64).cast("int").alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS int))")).alias("bits")).toPandas())
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS int))")).alias("bits")).toArrow())
     out = np.zeros(BITS // 64, dtype=np.int64)
-    out[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return out
 
 
