@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.components import component_labels
+from cellscope.session import stored
 
 #: Words in a cell, where a member counts as ``LEAST_WEIGHT`` words or more: 8,192 short members.
 CELL_WORDS, LEAST_WEIGHT = 1 << 20, 128
@@ -66,9 +67,8 @@ def cell_pairs(cell: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray
         yield i, i + step
 
 
-def _near(batch: pa.RecordBatch, most_edits: Callable) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _near(size: np.ndarray, odd: list[np.ndarray], most_edits: Callable) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Tells which pairs of rows can be similar, by their sizes and the parities of their words."""
-    size, *odd = (batch.column(c).to_numpy() for c in ("size", "odd", "odd2"))
     most = most_edits(size)
 
     def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -85,20 +85,20 @@ def _with_company(most_edits: Callable) -> Callable[[Batches], Batches]:
     """Only the rows that can be similar to another one in their cell."""
     def run(batches: Batches) -> Batches:
         for batch in whole_cells(batches):
-            near, found = _near(batch, most_edits), np.zeros(batch.num_rows, dtype=np.int8)
+            size, *odd = (batch.column(c).to_numpy() for c in ("size", "odd", "odd2"))
+            near, found = _near(size, odd, most_edits), np.zeros(batch.num_rows, dtype=np.int8)
             for i, j in cell_pairs(batch.column("cell").to_numpy(), found):
                 open_ = (found[i] & found[j]) == 0
                 i, j = i[open_], j[open_]
                 ok = near(i, j)
                 found[i[ok]] = found[j[ok]] = 1
-            yield batch.filter(pa.array(found > 0))
+            yield batch.select(["cell", "node"]).filter(pa.array(found > 0))
 
     return run
 
 
-def _parities(words: pa.Array) -> np.ndarray:
+def _parities(words: pa.Array, size: np.ndarray) -> np.ndarray:
     """``PARITY_BITS`` for each line, each telling whether an odd number of its words fall on it."""
-    size = np.array([len(w) // 4 for w in words.to_pylist()])
     flat = np.frombuffer(b"".join(words.to_pylist()), np.uint32).astype(np.int64)
     place = np.repeat(np.arange(len(size)) * PARITY_BITS, size) + flat % PARITY_BITS
     odd = np.bincount(place, minlength=len(size) * PARITY_BITS) & 1 > 0
@@ -109,9 +109,13 @@ def _compare(confirm: Confirm, most_edits: Callable) -> Callable[[Batches], Batc
     def run(batches: Batches) -> Batches:
         for batch in whole_cells(batches):
             cell, node = (batch.column(c).to_numpy() for c in ("cell", "node"))
-            near, words = _near(batch, most_edits), batch.column("words")
+            words = batch.column("words")
+            size = np.array([len(w) // 4 for w in words.to_pylist()])
+            bits = _parities(words, size)
+            # Folded to 64 bits, the parities rule out most pairs at a glance.
+            near, most = _near(size, [np.bitwise_xor.reduce(bits, axis=1)], most_edits), most_edits(size)
             start, end = np.searchsorted(cell, cell), np.searchsorted(cell, cell, side="right")
-            label, most, bits = np.arange(1, len(node) + 1), most_edits(batch.column("size").to_numpy()), _parities(words)
+            label = np.arange(1, len(node) + 1)
             for i, j in cell_pairs(cell, label):
                 other = label[i] != label[j]
                 i, j = i[other], j[other]
@@ -142,8 +146,8 @@ def linked_nodes(buckets: DataFrame, words: Callable[[DataFrame], DataFrame], co
     shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), weight.alias("weight")).filter("n > 1")
               .select("bucket", F.when(F.col("weight") <= CELL_WORDS, F.lit(1)).otherwise(F.ceil(2 * F.col("weight") / CELL_WORDS)).cast("bigint").alias("parts")))
     dealt = buckets.join(shared, "bucket").select(F.explode(cells_of("bucket", "node", "parts")).alias("cell"), "node", "size", "odd", "odd2")
-    members = (dealt.repartition("cell").sortWithinPartitions("cell")
-               .mapInArrow(_with_company(most_edits), "cell bigint, node bigint, size int, odd bigint, odd2 bigint").checkpoint())
+    members = stored(dealt.repartition("cell").sortWithinPartitions("cell")
+                     .mapInArrow(_with_company(most_edits), "cell bigint, node bigint"), "cell-members")
     links = (members.join(words(members.select("node").distinct()), "node").repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_compare(confirm, most_edits), "u bigint, v bigint"))
     return component_labels(links.distinct().checkpoint())
