@@ -73,6 +73,13 @@ def test_activity_reads_a_range_of_paths_and_files_of_other_folders(spark, out_d
     assert "GreaterThanOrEqual(file,online/2024/03/04)" in plan.getvalue()
 
 
+def test_activity_counts_day_directories_in_sub_folders(spark):
+    line = "h|e2024-03-05 10:00:00|13800000001|1|2"
+    folders = ["online/north/2024/03/05", "online/2g/2024/03/05", "online/2024-new/2024/03/05", "online/2023/03/05", "online/north/2023/03/05"]
+    parsed = [aggregate.parse_activity(lines_df(spark, [line], f"{folder}/p"), "2024-03-04", "2024-03-06").count() for folder in folders]
+    assert parsed == [1, 1, 1, 0, 0]
+
+
 def test_region_flows_name_grids_after_most_of_their_residents(spark):
     home = spark.createDataFrame([("13800010001", 1, 1), ("13800010002", 1, 1), ("13800020001", 1, 1), ("13900000001", 2, 2), ("13800020002", 3, 3), ("13800010003", 3, 3)],
                                  "phone string, x int, y int")
