@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cellscope.functions import PIPE
-from cellscope.plans import jobs
+from cellscope.plans import jobs, location
 from cellscope.sources.tables import read_table
 
 
@@ -81,3 +81,18 @@ def test_count_and_activity_jobs(spark, data_dir, out_dir):
     act = jobs.run_subscriber_activity(spark, root, os.path.join(out_dir, "act"),
                                        dt.date(2024, 3, 4), dt.date(2024, 3, 17))
     assert act["lines"] > 0
+
+
+def test_saved_presence_of_one_feed_gives_its_dwell(spark, data_dir, out_dir):
+    root, saved, out = f"{data_dir}/sf0.001", os.path.join(out_dir, "presence"), os.path.join(out_dir, "dwell")
+    rejects = jobs.run_save_presence(spark, root, saved)
+    assert rejects["signal_log.lines"] == read_table(spark, root, "signal_log").count()
+    assert rejects["online_log.COL_COUNT_ERROR"] > 0
+    assert os.path.isdir(f"{saved}/feed=online_log/day=2024-03-05")
+    os.mkdir(f"{saved}/feed=signal_log/odd")
+    with open(f"{saved}/feed=signal_log/odd/part-0", "w") as file:  # made-up lines, one for each reason
+        file.write("13000000001\t1\t2\n1300000001\t1\t2\t3\n13000000001\t1\t2.0\t3\n")
+    counts = jobs.run_presence_dwell(spark, [f"{saved}/feed=signal_log"], out)
+    assert {k: n for k, n in counts.items() if k != "lines"} == {"COL_COUNT_ERROR": 1, "CELL_LENGTH_ERROR": 1, "NUMBER_FORMAT_ERROR": 1}
+    want = {"\t".join(map(str, r)) for r in location.segment_dwell(spark, root).collect()}
+    assert set(_lines(out).splitlines()) == want
