@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from cellscope.llm import warc
+from cellscope.llm import html_text, warc
 from cellscope.llm.html_text import extract_text, main_text
 from cellscope.llm.warc import coalesced, read_records, write_archives
 
@@ -26,6 +26,29 @@ def test_nothing_of_an_article_is_left_out():
     assert text.startswith("One\nParagraph 0") and "\nTwo\nParagraph 0" in text
 
 
+def test_regions_are_found_without_names(monkeypatch):
+    menu = "".join(f'<li><a href="/{i}"><b>Menu entry {i}</b></a></li>' for i in range(90))
+    article = "".join(f"<p>Paragraph {i} has enough words in it to count as content of the page.</p>" for i in range(12)) + "<p>Short.</p>"
+    page = f"<body><div><ul>{menu}</ul></div><div><div><h2>Title</h2>{article}</div></div><div>&copy; somebody, 2024</div></body>"
+    text = main_text(page)
+    assert text.startswith("Title\nParagraph 0") and text.endswith("\nShort.") and text.count("\n") == 13
+    # The menu has more characters than the article, so only the clusters tell them apart.
+    monkeypatch.setattr(html_text, "content_cluster", lambda ratios: ratios >= 0)
+    assert "Menu entry 5" in main_text(page)
+
+
+def test_end_tags_may_be_left_out():
+    assert main_text('<article><h1>T</h1><p>First.</p><p class="ad">Buy now<p>Second.<p>Third.</article>') == "T\nFirst.\nSecond.\nThird."
+    assert main_text('<article><ul><li>a<li class="share">Share<ul><li>x</ul><li>b</ul><p>c</article>') == "a\nb\nc"
+    assert main_text('<article><table><tr><td class="ad">x<td>1<tr class="promo"><td>y<tr><td>2</table>') == "1\n2"
+    assert main_text('<article><p>a <span class="ad">x <span>y</span> z</span> b</p></div></nav><p>c</article>') == "a b\nc"
+
+
+def test_the_head_of_an_article_is_part_of_it():
+    for head in ('<div class="post-header"><h1>Title</h1></div>', "<header><h1>Title</h1></header>"):
+        assert main_text(f'<header>Site</header><div class="header">Site</div><article>{head}<p>Text.</p></article>') == "Title\nText."
+
+
 def test_every_page_keeps_its_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, "x")], "page_id long, url string, html string, text string")
     assert sorted(len(r.text) for r in extract_text(pages).collect()) == [0] + [len(main_text(PAGE))] * 2
