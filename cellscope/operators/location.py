@@ -143,6 +143,16 @@ def clean_signal_rows(tagged: DataFrame) -> DataFrame:
         "phone", "lac", "ci", "x", "y")
 
 
+def timed_signals(tagged: DataFrame) -> DataFrame:
+    """Signals of a ``per_day`` validation that are right but for their station, which may be unknown.
+
+    ``phone, event_time, lac, ci, x, y``; unknown stations have no grid.
+    """
+    right = accepted(tagged.withColumn("reason", F.when(F.col("reason") != SIGNAL_REASONS[3], F.col("reason"))))
+    return (right.withColumn("event_time", event_time("time_text")).filter("event_time IS NOT NULL")
+            .select("phone", "event_time", "lac", "ci", "x", "y"))
+
+
 def check_ranges(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """Validate inclusive slot ranges: at least one, each with start <= end."""
     ranges = [(int(a), int(b)) for a, b in ranges]

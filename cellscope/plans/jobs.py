@@ -20,11 +20,13 @@ from cellscope.operators import location as loc
 from cellscope.operators import stations as st
 from cellscope.operators import usage as us
 from cellscope.operators.neighbours import REGISTER_REASONS, nearest_stations, register_lines, register_positions
+from cellscope.operators.placement import place_stations
 from cellscope.operators.relational import union_inputs
 from cellscope.operators.timelines import last_sightings
 from cellscope.sources import sinks
 from cellscope.sources.dictionaries import (region_dictionary, region_dictionary_skipped,
                                             station_dictionary, station_dictionary_rejects)
+from cellscope.sources.runs import read_runs, save_run
 from cellscope.sources.tables import LineTables, read_days, read_text_lines, within_days
 
 # Feeds of signalling events with their field counts.
@@ -137,6 +139,43 @@ def run_merge_dwell(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     return _counts(obs)
 
 
+def save_period_dwell(signals: DataFrame, stations: DataFrame, runs: str, period: str,
+                      ranges: Sequence[tuple[int, int]] = loc.NIGHT_RANGES) -> dict[str, int]:
+    """Save the dwell counts of one period's signals beside those of other periods below ``runs``."""
+    tagged, obs = observe_reasons(loc.validate_signals(signals, stations, True), loc.SIGNAL_REASONS, "period_rejects")
+    presence = loc.accepted(tagged).select("phone", "day", "x", "y", "slot").distinct()
+    save_run(loc.segment_dwell(presence, ranges), runs, period)
+    return _counts(obs)
+
+
+def run_long_term_anchor(signals: DataFrame, stations: DataFrame, earlier: DataFrame, runs: str, period: str,
+                         out: str) -> dict[str, int]:
+    """Add a period to the saved runs and write the long-term anchors ``phone, x, y, n``; return reject counts by job and reason.
+
+    ``signals`` are raw lines, for example of ``read_days``; ``earlier`` are
+    dwell lines from before the runs below ``runs``.  A period that is run
+    again replaces its earlier run.
+    """
+    rejects = {f"segment_dwell.{k}": n for k, n in save_period_dwell(signals, stations, runs, period).items()}
+    lines = union_inputs(earlier.select("file", "pos", "line"), read_runs(signals.sparkSession, runs))
+    parsed, obs = observe_reasons(loc.parse_dwell(lines), loc.DWELL_REASONS, "all_dwell_rejects")
+    sinks.write_delimited(loc.dominant_grid(loc.merge_dwell(loc.accepted(parsed))), out)
+    return rejects | {f"merge_dwell.{k}": n for k, n in _counts(obs).items()}
+
+
+def run_place_stations(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write estimated grids of unlisted stations in the dictionary's layout; return reject counts.
+
+    They go to a folder of their own, so that surveyed and estimated places stay apart.
+    """
+    t = LineTables(spark, root)
+    tagged, obs = observe_reasons(loc.validate_signals(t.signal_log, station_dictionary(t.station_grid), True),
+                                  loc.SIGNAL_REASONS, "placement_rejects")
+    found = place_stations(loc.timed_signals(tagged)).filter("x IS NOT NULL")
+    sinks.write_delimited(found.select(F.concat_ws("_", "lac", "ci").alias("station"), F.concat_ws("_", "x", "y").alias("grid")), out)
+    return _counts(obs)
+
+
 def run_dominant_grid(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write the busiest grid per phone from single dwell lines.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellscope.operators import location as loc
 from cellscope.operators import neighbours, profiles, reach, timelines
 from cellscope.operators import usage as us
+from cellscope.operators.placement import place_stations
 from cellscope.operators.relational import attach_grid, union_inputs
 from cellscope.plans import jobs
 from cellscope.plans.generic import activity_lines, label_lines
@@ -15,6 +16,7 @@ from cellscope.plans.location import clean_signals, home_and_work, validated_sig
 from cellscope.plans.usage import parsed_usage
 from cellscope.session import scratch_path
 from cellscope.sources.dictionaries import region_dictionary, station_dictionary
+from cellscope.sources.runs import read_runs
 from cellscope.sources.tables import LineTables, read_text_lines
 
 
@@ -41,6 +43,19 @@ def update_grids(spark: SparkSession, root: str) -> DataFrame:
     return timelines.last_sightings(updates.select("file", "pos", "phone", "event_time"), clean_signals(spark, root))
 
 
+def place_unmatched_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The likeliest grid of each station missing from the dictionary, from where its subscribers were seen."""
+    return place_stations(loc.timed_signals(validated_signals(spark, root, per_day=True)))
+
+
+def long_term_anchor(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's night grid over this period and all earlier runs."""
+    t, runs = LineTables(spark, root), scratch_path(spark, "dwell-runs")
+    jobs.save_period_dwell(t.signal_log, station_dictionary(t.station_grid), runs, "this period")
+    lines = union_inputs(t.dwell_archive.select("file", "pos", "line"), read_runs(spark, runs))
+    return loc.dominant_grid(loc.merge_dwell(loc.accepted(loc.parse_dwell(lines))))
+
+
 def saved_presence_dwell(spark: SparkSession, root: str) -> DataFrame:
     """Night dwell per subscriber and grid from the saved presence of both signal feeds."""
     saved = scratch_path(spark, "presence")

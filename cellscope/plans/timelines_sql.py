@@ -1,8 +1,8 @@
 """DuckDB reference SQL for the queries in time order and over several feeds (see ``sql_parts``)."""
 
 from cellscope.plans.location_sql import HOME_WORK_PARTS
-from cellscope.plans.sql_parts import (LABELS, NIGHT, ONLINE, REGIONS, SIGNALS, STATIONS, USAGE, dir_day, pipe_split,
-                                       tab_split, with_)
+from cellscope.plans.sql_parts import (DWELL, LABELS, NIGHT, ONLINE, PRESENCE_DAILY, REGIONS, SIGNALS, STATIONS, USAGE,
+                                       dir_day, dominant, dwell_in, pipe_split, tab_split, with_)
 
 CLEAN = """
 clean AS (
@@ -33,6 +33,27 @@ silences AS (
   SELECT lac, ci, x, y, last_seen, before AS silent_from, CASE WHEN before IS NOT NULL THEN event_time END AS silent_to
   FROM ranked WHERE rank = 1)"""
 
+# Every unplaced signal is compared with all sightings of its phone.
+PLACE_UNMATCHED_STATIONS_SQL = with_(*_CLEAN, """
+unplaced AS (
+  SELECT DISTINCT phone, lac, ci, CAST(day AS TIMESTAMP) + to_seconds(hh * 3600 + mm * 60 + ss) AS t
+  FROM sg_tag WHERE reason = 'NOT_FOUND_LAC' AND slot IS NOT NULL AND day IS NOT NULL)""", """
+near AS (
+  SELECT u.*, c.x, c.y, row_number() OVER (
+    PARTITION BY u.phone, u.lac, u.ci, u.t ORDER BY abs(date_diff('second', u.t, c.event_time)), c.event_time, c.x, c.y) AS rank
+  FROM unplaced u LEFT JOIN clean c ON u.phone = c.phone AND abs(date_diff('second', u.t, c.event_time)) <= 1800)""", """
+votes AS (
+  SELECT lac, ci, x, y, count(DISTINCT phone) AS votes FROM near WHERE rank = 1 AND x IS NOT NULL GROUP BY ALL)""", """
+best AS (SELECT *, row_number() OVER (PARTITION BY lac, ci ORDER BY votes DESC, x, y) AS rank FROM votes)""") + """
+SELECT u.lac, u.ci, any_value(b.x) AS x, any_value(b.y) AS y, coalesce(any_value(b.votes), 0) AS votes, count(DISTINCT phone) AS phones
+FROM unplaced u LEFT JOIN best b ON u.lac = b.lac AND u.ci = b.ci AND b.rank = 1 GROUP BY u.lac, u.ci"""
+
+LONG_TERM_ANCHOR_SQL = with_(STATIONS, SIGNALS, PRESENCE_DAILY, dwell_in("night_dwell", NIGHT), DWELL, """
+runs AS (
+  SELECT phone, x, y, CAST(sum(n) AS BIGINT) AS n
+  FROM (SELECT phone, x, y, n FROM night_dwell UNION ALL SELECT phone, x, y, n FROM dw_tag WHERE reason IS NULL)
+  GROUP BY phone, x, y)""", dominant("anchor", "runs")) + "SELECT phone, x, y, n FROM anchor"
+
 SUBSCRIBER_STAYS_SQL = with_(*_CLEAN, STAYS) + "SELECT * FROM stays"
 
 STATION_SILENCES_SQL = with_(*_CLEAN, SILENCES) + """
