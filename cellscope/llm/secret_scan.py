@@ -39,6 +39,9 @@ MORE_RULES = [
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
 ]
 
+#: Matches that are put in place together.
+SLICE = 256
+
 
 def _literals(parsed) -> list[list[str]]:
     """The alternatives of an expression, each the literal pieces that a match must contain.
@@ -102,7 +105,18 @@ def _matches(rule: Rule, order: int) -> Column:
         counts = F.coalesce(F.length(x["part"]) >= rule.least, F.lit(False)) & (end > start)
         return F.struct(end.alias("at"), F.when(counts, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    def part(steps: Column, i: Column) -> Column:
+        return F.aggregate(F.slice(steps, i * SLICE + 1, F.lit(SLICE)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
+
+    def join(done: Column, x: Column) -> Column:
+        moved = F.transform(x["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), s["order"].alias("order"), s["kind"].alias("kind"), (s["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + x["at"]).alias("at"), F.array_append(done["spans"], moved).alias("spans"))
+
+    # Appending copies the array, so spans are gathered in slices, each from its own start, and the slices then moved into place.
+    # The array of one holds the matches, which a lambda would otherwise search for again at every slice.
+    slices = F.transform(F.array(steps), lambda s: F.transform(F.sequence(F.lit(0), F.floor((F.size(s) - 1) / SLICE).cast("int")), lambda i: part(s, i)))[0]
+    empty = F.expr("CAST(array() AS array<array<struct<start:int, order:int, kind:string, end:int>>>)")
+    found = F.aggregate(slices, F.struct(F.lit(0).alias("at"), empty.alias("spans")), join, lambda done: F.flatten(done["spans"]))
     return F.when(F.col("text").rlike(text), found).otherwise(none)
 
 
