@@ -35,14 +35,20 @@ LINE_SCHEMA = "file string, pos bigint, line string"
 
 
 def line_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """New line files of ``source`` as a stream of ``file, pos, line`` rows.
 
     ``fmt`` is ``parquet`` for landed line tables or ``text`` for raw log
-    files (the file path then comes from the file metadata).
+    files (the file path then comes from the file metadata).  A micro-batch takes
+    ``max_files_per_trigger`` files, or all that have landed if that is None.  If
+    ``max_bytes_per_trigger`` is given, it takes files of about that size together instead,
+    which suits feeds of many small files.
     """
-    reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(source)
     raw = reader.option("lineSep", "\n").text(source)

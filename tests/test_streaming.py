@@ -1,5 +1,6 @@
 """Streaming jobs over files landing in two waves, with a stop in between (made-up rows)."""
 
+import datetime as dt
 import os
 
 from cellscope.operators import location as loc
@@ -57,6 +58,16 @@ def test_usage_stream_merges_each_file_once(spark, out_dir):
     assert {r.reason: r.n for r in feeds.read_stream_rejects_total(spark, rej).collect()} == {"COL_COUNT_ERROR": 1}
 
 
+def test_small_files_share_a_micro_batch(spark, out_dir):
+    inc, out, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "out", "rej", "ckpt"))
+    for k in range(4):
+        _land(spark, inc, str(k), [f"x|e2024-03-04 09:00:00|{A}|1|2"], f"online/2024/03/04/part-{k}")
+    stream = feeds.line_stream(spark, inc, max_bytes_per_trigger=1 << 20)
+    feeds.run_activity_stream(stream, dt.date(2024, 3, 4), dt.date(2024, 3, 5), out, rej, ckpt)
+    assert rows_of_spark(feeds.read_activity(spark, out)) == {(A, dt.date(2024, 3, 4), 4): 1}
+    assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_presence_stream_over_raw_text_files(spark, out_dir):
     stations = station_dictionary(dict_df(spark, ["47001_1\t10_20"]))
     inc, out, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "out", "rej", "ckpt"))
