@@ -58,6 +58,17 @@ def test_usage_stream_merges_each_file_once(spark, out_dir):
     assert {r.reason: r.n for r in feeds.read_stream_rejects_total(spark, rej).collect()} == {"COL_COUNT_ERROR": 1}
 
 
+def test_all_landed_usage_files_are_merged_into_one_version(spark, out_dir):
+    inc, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "rej", "ckpt"))
+    table = UsageTable(spark, os.path.join(out_dir, "table"))
+    history = lines_df(spark, [f"{A}\t20240301\tc1\t1\t10\told"], "usage/history/2024/03/03/p")
+    for k in range(4):
+        _land(spark, inc, str(k), [f"{A}\t2024030{k + 4}\tc1\t2\t20\tnew"], f"usage/delta/2024/03/0{k + 4}/p")
+    feeds.run_usage_stream(feeds.line_stream(spark, inc, max_files_per_trigger=None), table, history, rej, ckpt)
+    assert [(r.times, r.flows) for r in table.current().collect()] == [(9, 90)]
+    assert UsageTable(spark, table.root).commits().count() == 2
+
+
 def test_small_files_share_a_micro_batch(spark, out_dir):
     inc, out, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "out", "rej", "ckpt"))
     for k in range(4):
