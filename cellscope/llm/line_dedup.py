@@ -28,8 +28,8 @@ from cellscope.session import checkpoint_root, stored
 
 #: Least share of the longer line's words that no edit touches.
 SIMILARITY = 0.9
-#: Word counts are kept in so many slots, from about so many documents.
-SLOTS, SAMPLE_ROWS = 1 << 20, 50_000
+#: Word counts are kept in so many slots, and added up in blocks of them.
+SLOTS, BLOCK = 1 << 20, 1 << 10
 
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
@@ -91,32 +91,40 @@ class Lines:
         return pa.ListArray.from_arrays(ends, pa.array(hashes[first].view(np.int64)))
 
 
-def word_counts(documents: DataFrame) -> np.ndarray:
-    """How often words occur in a sample, by the last bits of their hashes.
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each line stands, and the id of its content; at the end how often words occur, by the last bits of their hashes."""
+    names = ["doc_id", "line", "node", "counts"]
+    total = np.zeros(SLOTS, dtype=np.int64)
+    for batch in small_batches(batches, "text"):
+        lines = Lines(batch.column("text"))
+        total += np.bincount((lines.words.hashes & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(lines.doc)), pa.array(lines.number, pa.int32()), pa.array(lines.node),
+                                          pa.nulls(len(lines.node), pa.binary())], names=names)
+    blocks = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32).reshape(-1, BLOCK)
+    some = np.flatnonzero(blocks.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.int32()), pa.array(some), pa.array([blocks[i].tobytes() for i in some], pa.binary())], names=names)
 
-    Any counts give the same links; good ones make small buckets.
+
+def line_places(documents: DataFrame) -> DataFrame:
+    """``doc_id, line, node`` for every line with a word, and ``node, counts`` for the words in each block of slots.
+
+    Both come from one pass over the texts; ``counts`` is null for lines.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
-        for batch in small_batches(batches, "text"):
-            lines = Lines(batch.column("text"))
-            total += np.bincount((lines.words.hashes & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+    return stored(documents.select(F.col("doc_id").cast("bigint"), "text")
+                  .mapInArrow(_places, "doc_id bigint, line int, node bigint, counts binary"), "lines")
 
-    share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
-    rows = documents.select("text").sample(share, seed=1).mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(SLOTS, dtype=np.int32)
-    out[rows["slot"].to_numpy()] = np.minimum(rows["n"].to_numpy(), np.iinfo(np.int32).max)
-    return out
 
+def word_counts(places: DataFrame) -> np.ndarray:
+    """How often words occur in all documents, by the last bits of their hashes."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(own, np.int32).astype(np.int64) for own in rows["counts"].to_pylist())
+        return pa.table({"node": rows["node"][:1], "counts": pa.array([np.minimum(total, np.iinfo(np.int32).max).astype(np.int32).tobytes()], pa.binary())})
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each line stands, and the id of its content."""
-    for batch in small_batches(batches, "text"):
-        lines = Lines(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(lines.doc)), pa.array(lines.number, pa.int32()), pa.array(lines.node)],
-                                         names=["doc_id", "line", "node"])
+    rows = places.filter("counts IS NOT NULL").select("node", "counts").groupBy("node").applyInArrow(add, "node bigint, counts binary").toArrow()
+    out = np.zeros((SLOTS // BLOCK, BLOCK), dtype=np.int32)
+    for block, own in zip(rows["node"].to_pylist(), rows["counts"].to_pylist()):
+        out[block] = np.frombuffer(own, np.int32)
+    return out.ravel()
 
 
 def _contents(counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -156,17 +164,22 @@ def word_edits(a: list[int], b: list[int], most: float = math.inf) -> float:
     For each number of edits it keeps how far into ``a`` they lead at every
     difference in position (Ukkonen 1985), so similar lines take few steps.
     """
+    n, m = len(a), len(b)
+    most = int(min(most, max(n, m)))
     reach: dict[int, int] = {}
-    for edits in range(int(min(most, max(len(a), len(b)))) + 1):
+    for edits in range(most + 1):
         further = {}
-        for shift in range(-edits, edits + 1):
+        # Both ends meet at the difference in position m - n, which must stay within reach.
+        left = most - edits
+        for shift in range(max(-edits, m - n - left), min(edits, m - n + left) + 1):
             i = max(reach.get(shift, -2) + 1, reach.get(shift - 1, -2), reach.get(shift + 1, -2) + 1) if edits else 0
-            i = min(i, len(a), len(b) - shift)
+            end = min(n, m - shift)
+            i = min(i, end)
             if i < 0 or i + shift < 0:
                 continue
-            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
+            while i < end and a[i] == b[i + shift]:
                 i += 1
-            if i == len(a) and i + shift == len(b):
+            if i == n and shift == m - n:
                 return edits
             further[shift] = i
         reach = further
@@ -191,8 +204,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     ``lines`` holds the line numbers from 0 and the ids of their contents.
     """
     checkpoint_root(documents.sparkSession)
-    counts = documents.sparkSession.sparkContext.broadcast(word_counts(documents))
-    marks = stored(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_places, "doc_id bigint, line int, node bigint"), "lines")
+    places = line_places(documents)
+    marks = places.filter("counts IS NULL")
+    counts = documents.sparkSession.sparkContext.broadcast(word_counts(places))
     nodes = stored(documents.select("text").mapInArrow(_contents(counts), "node bigint, size int, odd bigint, odd2 bigint, keys array<bigint>")
                    .dropDuplicates(["node"]), "line-contents")
     counts.destroy()

@@ -4,7 +4,7 @@ import pytest
 
 from cellscope.llm import cells
 from cellscope.llm.decontamination import find_items, without_items
-from cellscope.llm.line_dedup import without_repeated_lines, word_edits
+from cellscope.llm.line_dedup import line_places, without_repeated_lines, word_counts, word_edits
 
 
 def sentence(draw, words):
@@ -45,6 +45,12 @@ def test_first_occurrence_of_each_line_stays(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_words_of_all_documents_are_counted(spark):
+    documents = spark.range(60_000).selectExpr("id AS doc_id", "concat('some words\nof ', id) AS text")
+    counts = word_counts(line_places(documents))
+    assert counts.sum() == 4 * 60_000 and (counts >= 60_000).sum() == 3
+
+
 def edited(draw, line, times, name):
     """``line`` after so many words were replaced, taken out or put in."""
     words = line.split()
