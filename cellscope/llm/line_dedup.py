@@ -75,15 +75,20 @@ class Lines:
         return self.reduce(np.bitwise_xor, np.uint64(1) << ((self.words.hashes >> np.uint64(shift)) & np.uint64(63)))
 
     def buckets(self, counts: np.ndarray) -> pa.Array:
-        """The rarest words of each line, one more than it may have edits; null if only equal lines are similar."""
+        """The rarest words of each line, one more than it may have edits, without those that no other line has.
+
+        Null if none is left, or if only equal lines are similar.
+        """
         some = np.flatnonzero(most_edits(self.size + 1) > 0)
         size = self.size[some]
         start = np.cumsum(size) - size
         line = np.repeat(np.arange(len(some)), size)
         place = np.arange(len(line)) - start[line]
         hashes = self.words.hashes[self.first[some][line] + place]
-        hashes = hashes[np.lexsort((hashes, counts[hashes & np.uint64(SLOTS - 1)], line))]
-        first = place <= most_edits(size)[line]
+        often = counts[hashes & np.uint64(SLOTS - 1)]
+        order = np.lexsort((hashes, often, line))
+        hashes, often = hashes[order], often[order]
+        first = (place <= most_edits(size)[line]) & (often > 1)
         first[1:] &= (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
         n = np.zeros(len(self.keep), dtype=np.int64)
         n[some] = np.bincount(line[first], minlength=len(some))
