@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.labelled import labelled_sample
+from cellscope.llm.labelled import labelled_ids
 from cellscope.llm.words import small_batches, split_words
+from cellscope.session import stored
 
-#: Labelled documents that grow the forest and set its threshold.
-SAMPLE_ROWS = 10_000
+#: An isolation forest draws a few rows for each tree.
 TREES, TREE_ROWS = 200, 256
 #: Bad documents for each good one among the rows that grow trees: isolation needs odd rows to be few.
 ODD_SHARE = 0.01
@@ -136,29 +136,44 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < 50) | (100 * counts[:, 4] > 50 * counts[:, 0])
 
 
-def threshold(lengths: np.ndarray, good: np.ndarray, keep: float = KEEP_GOOD) -> float:
-    """The path length that drops most bad documents while ``keep`` of the good ones stay."""
-    return float(np.quantile(lengths[good], 1 - keep)) if good.any() else 0.0
+def threshold(good: DataFrame, forest: IsolationForest, keep: float = KEEP_GOOD) -> float:
+    """The path length that drops most bad documents while ``keep`` of all ``good`` ones stay."""
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.path_lengths(_matrix(batch.column("x"))))], names=["length"])
 
+    return good.select("x").mapInArrow(lengths, "length double").agg(F.percentile_approx("length", 1 - keep, 100_000)).first()[0] or 0.0
 
-def fit_rules(documents: DataFrame, labels: DataFrame, good: str = "quality", rows: int = SAMPLE_ROWS) -> RuleModel:
-    """Grow the forest on at most ``rows`` labelled documents and calibrate it with their labels.
 
-    Only documents that pass the base rules take part.  Without a good one,
-    the forest drops nothing.
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(column.to_pylist(), dtype=float).reshape(-1, RATIOS)
+
+
+def fit_rules(documents: DataFrame, labels: DataFrame, good: str = "quality") -> RuleModel:
+    """Grow the forest on labelled documents and calibrate it with the labels of all of them.
+
+    Only documents that pass the base rules take part.  Each tree draws its
+    rows from as many documents as all trees together can hold, spread over
+    the whole table; the threshold counts every good document.  Without a good
+    one, the forest drops nothing.
     """
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             counts, x = rule_counts(batch.column("text"))
             passed = ~base_failed(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(list(x[passed]), pa.list_(pa.float64())), batch.column("label").filter(pa.array(passed))], names=["x", "label"])
-
-    sample = labelled_sample(documents, labels, good, rows).mapInArrow(ratios, "x array<double>, label int").toPandas()
-    x, label = np.array(sample["x"].tolist(), dtype=float).reshape(-1, RATIOS), sample["label"].to_numpy(int)
-    good_rows, bad_rows = np.flatnonzero(label > 0), np.flatnonzero(label <= 0)
-    few = bad_rows[:max(1, int(ODD_SHARE * len(good_rows)))] if len(good_rows) else bad_rows
-    forest = grow_forest(x[np.concatenate((good_rows, few))])
-    return RuleModel(forest, threshold(forest.path_lengths(x), label > 0))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(pa.array(passed)), pa.array(list(x[passed]), pa.list_(pa.float64()))], names=["doc_id", "x"])
+
+    # Texts are reduced to their ratios before the join, which so moves a few numbers for each.
+    found = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(ratios, "doc_id bigint, x array<double>")
+    rows = stored(found.join(labelled_ids(labels, good), F.col("doc_id") == F.col("_id")).select("doc_id", "x", "label"), "rule-ratios")
+    good_rows, bad_rows = rows.filter("label > 0"), rows.filter("label <= 0")
+    n = good_rows.count()
+    drawn = _matrix(good_rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n))) < TREES * TREE_ROWS).select("x").toArrow()["x"])
+    few = max(1, int(ODD_SHARE * len(drawn))) if n else TREE_ROWS
+    odd = _matrix(bad_rows.orderBy(F.xxhash64("doc_id"), "doc_id", "x").limit(few).select("x").toArrow()["x"])
+    # Sorted, so that the trees do not depend on how the rows were dealt out.
+    forest = grow_forest(np.concatenate((drawn[np.lexsort(drawn.T)], odd)))
+    return RuleModel(forest, threshold(good_rows, forest))
 
 
 def apply_rules(documents: DataFrame, model: RuleModel) -> DataFrame:

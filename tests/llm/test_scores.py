@@ -6,6 +6,8 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from cellscope.llm.quality import fit_ordinal, fit_quality, score_quality
 from cellscope.llm.quality_rules import COUNTS, apply_rules, fit_rules, rule_counts
@@ -110,3 +112,12 @@ def test_rules_are_fitted_when_a_whole_batch_fails_them(spark):
     rows = spark.createDataFrame([(0, "again " * 250_000, 0), *good], "doc_id long, text string, quality int").coalesce(1)
     model = fit_rules(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
     assert model.shortest > 0
+
+
+def test_rules_take_all_labelled_documents_into_account(spark):
+    ids = spark.range(11_000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"))).alias("place"))
+    # The last thousand are good documents in another style.
+    text = """array_join(transform(sequence(1, 60), k -> IF(place > 10000, concat('EXTRAORDINARILY', doc_id * k), concat('word', doc_id * k))), ' ')"""
+    rows = ids.select("doc_id", F.expr(text).alias("text"), F.lit(1).alias("quality"), "place").localCheckpoint()
+    got = apply_rules(rows, fit_rules(rows, rows)).join(rows, "doc_id").filter("place > 10000").agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert got > 0.9
