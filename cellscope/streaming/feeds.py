@@ -4,11 +4,11 @@ Every job reads new files of a landing folder as they appear, checkpoints
 its progress (so a restart neither loses nor repeats a file) and writes to a
 sink that a replayed micro-batch cannot duplicate:
 
-* presence rows go through ``dropDuplicates`` into an append-only Parquet
-  file sink, whose commit log makes each batch appear exactly once;
-* running counts are written per micro-batch as a changelog partition
-  ``batch_id=N`` (a replay overwrites the same partition), and the current
-  value of a key is its row from the latest batch;
+* counts are taken per micro-batch and written as the partition ``batch_id=N``
+  (a replay overwrites the same partition); the current value of a key is the
+  sum of its counts over all batches, so no running totals are held in memory;
+* presence rows are compared with the partitions of earlier batches, and only
+  new ones are written, so each appears exactly once;
 * usage merges commit one new table version per micro-batch, keyed by the
   batch id, so a replayed batch is recognised and skipped.
 
@@ -20,10 +20,10 @@ queries run continuously with a processing-time trigger instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from cellscope.operators import aggregate as agg
@@ -32,6 +32,7 @@ from cellscope.operators import usage as us
 from cellscope.sources.usage_table import UsageTable
 
 LINE_SCHEMA = "file string, pos bigint, line string"
+_PRESENCE_SCHEMA = "reason string, phone string, x int, y int, slot int, n bigint"
 
 
 def line_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -56,87 +57,89 @@ def line_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       F.lit(None).cast("bigint").alias("pos"), F.col("value").alias("line"))
 
 
-def _changelog(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def read_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                   schema: str) -> DataFrame:
-    """Current value of every key: its row from the latest micro-batch."""
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches written below ``path``, with their ``batch_id``; none before the first."""
+    schema = f"{schema}, batch_id bigint"
     try:
-        log = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _await(*queries: StreamingQuery) -> None:
-    for q in queries:
-        q.awaitTermination()
+def _tally(tagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines per ``keys`` where accepted and per ``reason`` where rejected, from one pass over the lines."""
+    kept = [F.when(F.col("reason").isNull(), F.col(k)).alias(k) for k in keys]
+    return tagged.groupBy("reason", *kept).agg(F.count("*").alias("n"))
 
 
-def _rejects_query(tagged: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    counts = (tagged.filter(F.col("reason").isNotNull())
-              .groupBy("reason").agg(F.count("*").alias("n")))
-    return (counts.writeStream.outputMode("update").foreachBatch(_changelog(path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run_batches(lines: DataFrame, tally: Callable[[DataFrame, int], DataFrame], out: str, rejects: str | None,
+                 checkpoint: str) -> None:
+    """Write the tally of each micro-batch below ``out`` and its reject counts below ``rejects``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch_id={batch_id}"
+        rows = tally(batch, batch_id)
+        rows.write.mode("overwrite").parquet(path)
+        if rejects is not None:
+            (batch.sparkSession.read.schema(rows.schema).parquet(path).filter("reason IS NOT NULL").select("reason", "n")
+             .coalesce(1).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
+
+    (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_presence_stream(lines: DataFrame, stations: DataFrame, out: str, rejects: str,
                         checkpoint: str) -> None:
-    """Keep date-free grid presence and running reject counts current."""
-    tagged = loc.validate_signals(lines, stations, per_day=False)
+    """Keep date-free grid presence and reject counts current.
+
+    Each micro-batch reads the presence written so far once, so let it take
+    all files that have landed rather than a few.
+    """
     keys = ["phone", "x", "y", "slot"]
-    presence = loc.accepted(tagged).select(*keys).dropDuplicates(keys)
-    q1 = (presence.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/presence").trigger(availableNow=True)
-          .start(out))
-    q2 = _rejects_query(tagged, rejects, f"{checkpoint}/rejects")
-    _await(q1, q2)
+
+    def new_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        tally = _tally(loc.validate_signals(batch, stations, per_day=False), keys)
+        # A replayed batch must not meet its own rows of the attempt before.
+        known = (_batches(batch.sparkSession, out, _PRESENCE_SCHEMA).filter((F.col("batch_id") < batch_id) & F.col("reason").isNull())
+                 .select("reason", *keys, F.lit(None).cast("bigint").alias("n")))
+        return (tally.unionByName(known).groupBy("reason", *keys)
+                .agg(F.sum("n").alias("n"), F.count_if(F.col("n").isNull()).alias("known"))
+                .filter("known = 0").drop("known"))
+
+    _run_batches(lines, new_rows, out, rejects, checkpoint)
 
 
 def read_presence(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], "phone string, x int, y int, slot int")
+    return _batches(spark, out, _PRESENCE_SCHEMA).filter("reason IS NULL").select("phone", "x", "y", "slot")
 
 
 def run_station_load_stream(lines: DataFrame, stations: DataFrame, out: str, checkpoint: str) -> None:
     """Accepted lines per event day and station; late lines update earlier days."""
-    tagged = loc.validate_signals(lines, stations, per_day=True)
-    counts = loc.accepted(tagged).groupBy("day", "lac", "ci").agg(F.count("*").alias("n"))
-    q = (counts.writeStream.outputMode("update").foreachBatch(_changelog(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _await(q)
+    def loads(batch: DataFrame, batch_id: int) -> DataFrame:
+        return (loc.accepted(loc.validate_signals(batch, stations, per_day=True))
+                .groupBy("day", "lac", "ci").agg(F.count("*").alias("n")))
+
+    _run_batches(lines, loads, out, None, checkpoint)
 
 
 def read_station_load(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["day", "lac", "ci"], ["n"],
-                          "day date, lac string, ci string, n bigint")
+    return _batches(spark, out, "day date, lac string, ci string, n bigint").groupBy("day", "lac", "ci").agg(F.sum("n").alias("n"))
 
 
 def run_activity_stream(lines: DataFrame, start: dt.date, end: dt.date, out: str, rejects: str,
                         checkpoint: str) -> None:
     """Location-update records per phone and day directory, and reject counts."""
-    parsed = agg.parse_activity(lines, start, end)
-    counts = (parsed.filter(F.col("reason").isNull())
-              .groupBy("phone", "day").agg(F.count("*").alias("n")))
-    q1 = (counts.writeStream.outputMode("update").foreachBatch(_changelog(out))
-          .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
-    q2 = _rejects_query(parsed, rejects, f"{checkpoint}/rejects")
-    _await(q1, q2)
+    _run_batches(lines, lambda batch, _: _tally(agg.parse_activity(batch, start, end), ["phone", "day"]),
+                 out, rejects, checkpoint)
 
 
 def read_activity(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["phone", "day"], ["n"], "phone string, day date, n bigint")
+    rows = _batches(spark, out, "reason string, phone string, day date, n bigint").filter("reason IS NULL")
+    return rows.groupBy("phone", "day").agg(F.sum("n").alias("n"))
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return read_changelog(spark, path, ["reason"], ["n"], "reason string, n bigint")
+    """Rejected lines per reason summed over all micro-batches."""
+    return _batches(spark, path, "reason string, n bigint").groupBy("reason").agg(F.sum("n").alias("n"))
 
 
 def run_usage_stream(lines: DataFrame, table: UsageTable, history: DataFrame, rejects: str,
@@ -158,15 +161,10 @@ def run_usage_stream(lines: DataFrame, table: UsageTable, history: DataFrame, re
         (parsed.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("n"))
          .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
 
-    q = (lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _await(q)
+    (lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_stream_rejects_total(spark: SparkSession, path: str) -> DataFrame:
-    """Rejected lines per reason summed over all merged micro-batches."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], "reason string, n bigint")
-    return log.groupBy("reason").agg(F.sum("n").alias("n"))
+    """Rejected usage lines per reason summed over all merged micro-batches."""
+    return read_rejects(spark, path)

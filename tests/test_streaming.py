@@ -90,3 +90,19 @@ def test_presence_stream_over_raw_text_files(spark, out_dir):
     assert rows_of_spark(feeds.read_presence(spark, out)) == {(A, 10, 20, 20): 1}
     assert {r.reason: r.n for r in feeds.read_rejects(spark, rej).collect()} == {
         "COL_COUNT_ERROR": 1, "NOT_FOUND_LAC": 1}
+
+
+def test_counting_streams_hold_no_running_state(spark, out_dir):
+    stations = station_dictionary(dict_df(spark, ["47001_1\t10_20"]))
+    inc, out, rej, ckpt = (os.path.join(out_dir, n) for n in ("in", "out", "rej", "ckpt"))
+    for k in range(2):
+        _land(spark, inc, str(k), [f"h|e2024-03-04 00:1{k}:00|{A}|47001|1|a|b|c|d", "bad"], "signal/2024/03/04/p")
+    feeds.run_presence_stream(feeds.line_stream(spark, inc), stations, out, rej, ckpt)
+    assert [r.phone for r in feeds.read_presence(spark, out).collect()] == [A]
+    assert {r.reason: r.n for r in feeds.read_rejects(spark, rej).collect()} == {"COL_COUNT_ERROR": 2}
+    _land(spark, f"{inc}-online", "0", [f"x|e2024-03-04 09:00:00|{A}|1|2"], "online/2024/03/04/p")
+    feeds.run_activity_stream(feeds.line_stream(spark, f"{inc}-online"), dt.date(2024, 3, 4), dt.date(2024, 3, 5),
+                              f"{out}-online", f"{rej}-online", f"{ckpt}-online")
+    assert feeds.read_activity(spark, f"{out}-online").count() == 1
+    for root in (ckpt, f"{ckpt}-online"):
+        assert not [folder for folder, _, _ in os.walk(root) if os.path.basename(folder) == "state"]
