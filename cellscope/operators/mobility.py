@@ -29,18 +29,18 @@ def station_slot_load(accepted_signals: DataFrame) -> DataFrame:
 def grid_transitions(presence_daily: DataFrame) -> DataFrame:
     """Moves between different grids in consecutive slots of the same day.
 
-    An equi-join of presence at slot ``s`` with presence at ``s + 1`` on
-    (phone, day, slot); the join key includes day and slot, so one busy
-    subscriber is spread over many tasks, and every joined pair is a
-    distinct (from, to) contribution that the partial count folds in place.
+    A phone's half hours in a grid become the bits of one number per day, so
+    two grids of a phone and day are compared once, however many half hours
+    they share: the bits of the first, moved on by one, that the second has
+    too are its moves.  A phone seen everywhere all day thus costs at most the
+    square of the number of grids a day, not that in every half hour.
     """
-    a = presence_daily.select("phone", "day", (F.col("slot") + 1).alias("next_slot"),
-                              F.col("x").alias("from_x"), F.col("y").alias("from_y"))
-    b = presence_daily.select("phone", "day", F.col("slot").alias("next_slot"),
-                              F.col("x").alias("to_x"), F.col("y").alias("to_y"))
-    moves = a.join(b, on=["phone", "day", "next_slot"], how="inner").filter(
-        (F.col("from_x") != F.col("to_x")) | (F.col("from_y") != F.col("to_y")))
-    return moves.groupBy("from_x", "from_y", "to_x", "to_y").agg(F.count("*").alias("n"))
+    seen = presence_daily.groupBy("phone", "day", "x", "y").agg(F.expr("bit_or(shiftleft(1L, slot))").alias("slots"))
+    a = seen.select("phone", "day", F.col("x").alias("from_x"), F.col("y").alias("from_y"), F.shiftleft("slots", 1).alias("next_slots"))
+    b = seen.select("phone", "day", F.col("x").alias("to_x"), F.col("y").alias("to_y"), "slots")
+    moves = a.join(b, on=["phone", "day"], how="inner").filter(
+        "(from_x <> to_x OR from_y <> to_y) AND (next_slots & slots) <> 0")
+    return moves.groupBy("from_x", "from_y", "to_x", "to_y").agg(F.sum(F.expr("bit_count(next_slots & slots)")).alias("n"))
 
 
 def anchor_stability(presence_daily: DataFrame, anchors: DataFrame,

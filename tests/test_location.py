@@ -1,9 +1,12 @@
 """Location operators on small hand-made inputs (phones and stations are made up)."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from cellscope.operators import location as loc
+from cellscope.operators import mobility
 from cellscope.sources.dictionaries import station_dictionary
 from conftest import dict_df, lines_df
 
@@ -110,3 +113,12 @@ def test_station_dictionary_later_line_wins(spark):
                           "41_3\t+7_-8\tcomment", "41_4\t1_2_3"])
     rows = {(r.lac, r.ci): (r.x, r.y, r.lineno) for r in station_dictionary(dim).collect()}
     assert rows == {("41", "1"): (3, 4, 2), ("41", "3"): (7, -8, 8)}
+
+
+def test_transitions_of_a_phone_in_many_grids_equal_all_pairs(spark):
+    # Made-up presence: one phone in up to twelve grids in most half hours, first and last included.
+    rows = {("p", day, x, x % 3, slot) for day in (1, 2) for x in range(12) for slot in range(48) if (x * slot + day) % 5 < 3}
+    rows |= {("q", 1, 1, 1, 47), ("q", 2, 2, 2, 0)}
+    want = Counter((a[2:4] + b[2:4]) for a in rows for b in rows if a[:2] == b[:2] and a[4] + 1 == b[4] and a[2:4] != b[2:4])
+    got = mobility.grid_transitions(spark.createDataFrame(sorted(rows), "phone string, day int, x int, y int, slot int"))
+    assert {tuple(r)[:4]: r.n for r in got.collect()} == dict(want)
