@@ -66,10 +66,14 @@ def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _keyed(tagged: DataFrame, keys: list[str]) -> DataFrame:
+    """``reason`` and ``keys`` of each line; the keys are null where it is rejected."""
+    return tagged.select("reason", *[F.when(F.col("reason").isNull(), F.col(k)).alias(k) for k in keys])
+
+
 def _tally(tagged: DataFrame, keys: list[str]) -> DataFrame:
     """Lines per ``keys`` where accepted and per ``reason`` where rejected, from one pass over the lines."""
-    kept = [F.when(F.col("reason").isNull(), F.col(k)).alias(k) for k in keys]
-    return tagged.groupBy("reason", *kept).agg(F.count("*").alias("n"))
+    return _keyed(tagged, keys).groupBy("reason", *keys).agg(F.count("*").alias("n"))
 
 
 def _run_batches(lines: DataFrame, tally: Callable[[DataFrame, int], DataFrame], out: str, rejects: str | None,
@@ -97,13 +101,14 @@ def run_presence_stream(lines: DataFrame, stations: DataFrame, out: str, rejects
     keys = ["phone", "x", "y", "slot"]
 
     def new_rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        tally = _tally(loc.validate_signals(batch, stations, per_day=False), keys)
+        arrived = _keyed(loc.validate_signals(batch, stations, per_day=False), keys)
         # A replayed batch must not meet its own rows of the attempt before.
         known = (_batches(batch.sparkSession, out, _PRESENCE_SCHEMA).filter((F.col("batch_id") < batch_id) & F.col("reason").isNull())
-                 .select("reason", *keys, F.lit(None).cast("bigint").alias("n")))
-        return (tally.unionByName(known).groupBy("reason", *keys)
-                .agg(F.sum("n").alias("n"), F.count_if(F.col("n").isNull()).alias("known"))
-                .filter("known = 0").drop("known"))
+                 .select("reason", *keys))
+        # Lines and earlier rows meet in one aggregation, so new rows are exchanged once.
+        return (arrived.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+                .groupBy("reason", *keys).agg(F.count("*").alias("n"), F.bool_or("known").alias("known"))
+                .filter("NOT known").drop("known"))
 
     _run_batches(lines, new_rows, out, rejects, checkpoint)
 
