@@ -16,17 +16,25 @@ from cellscope.session import checkpoint_root
 
 
 def _fold_runs(runs: DataFrame, part: list[str], order: list[str], continues: Column) -> DataFrame:
-    """Merge successive runs of a partition where ``continues`` is true; ``run`` numbers the results.
+    """Merge successive runs of a partition where ``continues`` is true.
 
     ``continues`` compares a row with its predecessor, whose grid and hour are
-    ``before.x``, ``before.y`` and ``before.hour``.
+    ``before.x``, ``before.y`` and ``before.hour``.  The results keep the columns
+    of their first run; ``place`` counts the signals before them, and ``edge``
+    marks the first and last of a partition.  A merged run ends where the next
+    one starts, so all of this follows from one sort and no group is held in memory.
     """
     ordered = Window.partitionBy(*part).orderBy(*order)
-    marked = runs.withColumn("before", F.lag(F.struct("x", "y", "hour")).over(ordered))
-    numbered = marked.withColumn("run", F.sum(F.when(continues, 0).otherwise(1)).over(ordered))
-    return numbered.groupBy(*part, "run").agg(
-        F.min("arrived").alias("arrived"), F.first("x").alias("x"), F.first("y").alias("y"),
-        F.max("last_seen").alias("last_seen"), F.sum("signals").alias("signals"))
+    so_far, whole = (ordered.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, Window.unboundedFollowing))
+    marked = runs.select(
+        "*", F.lag(F.struct("x", "y", "hour", "last_seen")).over(ordered).alias("before"),
+        (F.sum("signals").over(so_far) - F.col("signals")).alias("place"),
+        F.struct(F.last("last_seen").over(whole).alias("last_seen"), F.sum("signals").over(whole).alias("place")).alias("end"))
+    starts = marked.filter(~continues).withColumn("next", F.lead(F.struct("before.last_seen", "place")).over(ordered))
+    stop = F.coalesce("next", "end")
+    return starts.select(*dict.fromkeys([*part, "hour"]), "arrived", "x", "y", stop["last_seen"].alias("last_seen"),
+                         (stop["place"] - F.col("place")).alias("signals"), "place",
+                         (F.col("before").isNull() | F.col("next").isNull()).alias("edge"))
 
 
 def subscriber_stays(signals: DataFrame) -> DataFrame:
@@ -38,15 +46,11 @@ def subscriber_stays(signals: DataFrame) -> DataFrame:
     whole timeline; all runs between them are complete.
     """
     same_grid = F.coalesce((F.col("before.x") == F.col("x")) & (F.col("before.y") == F.col("y")), F.lit(False))
-    moments = signals.groupBy("phone", "event_time", "x", "y").agg(F.count("*").alias("signals"))
-    moments = moments.select("phone", epoch_hour("event_time").alias("hour"), F.col("event_time").alias("arrived"),
-                             F.col("event_time").alias("last_seen"), "x", "y", "signals")
+    moments = signals.select("phone", epoch_hour("event_time").alias("hour"), F.col("event_time").alias("arrived"),
+                             F.col("event_time").alias("last_seen"), "x", "y", F.lit(1).cast("bigint").alias("signals"))
     runs = _fold_runs(moments, ["phone", "hour"], ["arrived", "x", "y"], same_grid)
-    last_run = F.max("run").over(Window.partitionBy("phone", "hour"))
-    inner_hour = F.when((F.col("run") > 1) & (F.col("run") < last_run), F.col("hour"))
-    runs = runs.select("phone", inner_hour.alias("inner_hour"), "hour", F.col("run").alias("place"),
-                       "arrived", "last_seen", "x", "y", "signals")
-    stays = _fold_runs(runs, ["phone", "inner_hour"], ["hour", "place"],
+    runs = runs.withColumn("inner_hour", F.when(~F.col("edge"), F.col("hour")))
+    stays = _fold_runs(runs.drop("edge").withColumnRenamed("place", "rank"), ["phone", "inner_hour"], ["hour", "rank"],
                        same_grid & (F.col("before.hour") != F.col("hour")))
     return stays.select("phone", "arrived", "x", "y", "last_seen", "signals")
 

@@ -103,3 +103,11 @@ def test_outage_impact(spark, arrived, last_seen, expected):
                                   "phone string, arrived timestamp_ntz, x int, y int, last_seen timestamp_ntz, signals bigint")
     row = tl.outage_impact(silences, stays).first()
     assert (row.subscribers, row.subscriber_seconds) == expected
+
+
+def test_stays_need_one_sort_per_exchange_and_hold_no_groups(spark, capsys):
+    signals = spark.createDataFrame([], "phone string, event_time timestamp_ntz, x int, y int")
+    tl.subscriber_stays(signals).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == plan.count("Exchange hashpartitioning") == 2
+    assert "Aggregate" not in plan
