@@ -1,8 +1,11 @@
 """Links among the members of hash buckets, compared inside cells of bounded size.
 
-A bucket that fits into one cell is compared as a whole.  The members of a
-larger one are cut into parts, and every two parts meet in a cell of their own,
-so that all pairs are compared and no task ever holds a whole hot bucket.
+Members travel packed, many in a row, to the part of the buckets that theirs is
+in, and only those that can be similar to another one there go on.  A bucket of a
+frequent word is spread over all parts and compared in cells instead: what fits into
+one cell is compared as a whole.  The members of a larger bucket are cut into parts,
+and every two parts meet in a cell of their own, so that all pairs are compared
+and no task ever holds a whole hot bucket.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.words import mix
 from cellscope.operators.components import component_labels
 from cellscope.session import stored
 
@@ -23,6 +27,11 @@ CELL_WORDS, LEAST_WEIGHT = 1 << 20, 128
 STEPS = 16
 #: More bits than the rows carry, to rule out pairs of long lines.
 PARITY_BITS = 512
+#: Parts that buckets are dealt to, and packed members that a task gathers before it sends them.
+PARTS, GATHERED = 2048, 1 << 18
+#: A member of a bucket: its size in words, and 128 bits of which an edit changes two at most.
+MEMBER = np.dtype([("bucket", "i8"), ("node", "i8"), ("odd", "i8"), ("odd2", "i8"), ("size", "i4")])
+PACKED = "part int, members binary"
 Confirm = Callable[[np.ndarray, np.ndarray], bool]
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,6 +43,18 @@ def cells_of(bucket: str, node: str, parts: str) -> Column:
     return F.transform(others, lambda k: F.xxhash64(F.col(bucket), F.least(k, own), F.greatest(k, own)))
 
 
+def packed(members: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
+    """``members`` by the part of their buckets; those of ``frequent`` buckets are spread over parts from ``PARTS`` on."""
+    spread = np.where(frequent, members["node"], members["bucket"]).view(np.uint64)
+    part = (mix(spread) % np.uint64(PARTS)).astype(np.uint16) + (frequent * PARTS).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    start = np.flatnonzero(np.concatenate((np.ones(min(1, len(part)), dtype=bool), part[1:] != part[:-1])))
+    ends = np.append(start, len(part)).astype(np.int32) * MEMBER.itemsize
+    rows = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(members[order].tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(part[start].astype(np.int32)), rows], names=["part", "members"])
+
+
 def whole_cells(batches: Batches) -> Batches:
     """The rows of sorted ``batches``, cut between cells only."""
     rest: list[pa.RecordBatch] = []
@@ -50,11 +71,16 @@ def whole_cells(batches: Batches) -> Batches:
         yield pa.concat_batches(rest)
 
 
-def cell_pairs(cell: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows in the same cell, as arrays; a cell ends early once its ``state`` is the same everywhere and not 0."""
+def cell_pairs(cell: np.ndarray, state: np.ndarray, least: np.ndarray | None = None, size: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows in the same cell, as arrays; a cell ends early once its ``state`` is the same everywhere and not 0.
+
+    If cells are sorted by ``size``, a row meets only larger ones whose ``least`` size of a partner it has.
+    """
     start = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
     owner = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(cell))))
     end = np.append(start, len(cell))[owner + 1]
+    if size is not None:
+        end = np.searchsorted((owner << 32) + least, (owner << 32) + size, side="right")
     i, step = np.arange(len(cell)), 0
     while True:
         step += 1
@@ -73,26 +99,58 @@ def _near(size: np.ndarray, odd: list[np.ndarray], most_edits: Callable) -> Call
 
     def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
         k = np.maximum(most[i], most[j])
-        ok = np.abs(size[i] - size[j]) <= k
-        for bits in odd:
-            ok &= np.bitwise_count(bits[i].view(np.uint64) ^ bits[j].view(np.uint64)) <= 2 * k
-        return ok
+        changed = sum(np.bitwise_count(bits[i].view(np.uint64) ^ bits[j].view(np.uint64)) for bits in odd)
+        return (np.abs(size[i] - size[j]) <= k) & (changed <= 2 * k)
 
     return near
 
 
+def _company(cell: np.ndarray, size: np.ndarray, odd: list[np.ndarray], most_edits: Callable) -> np.ndarray:
+    """Which rows can be similar to another one in their cell; cells are sorted by size."""
+    near, found = _near(size, odd, most_edits), np.zeros(len(cell), dtype=np.int8)
+    for i, j in cell_pairs(cell, found, size - most_edits(size), size):
+        open_ = (found[i] & found[j]) == 0
+        i, j = i[open_], j[open_]
+        ok = near(i, j)
+        found[i[ok]] = found[j[ok]] = 1
+    return found > 0
+
+
+def _same_sets(cell: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """A new number for each cell of sorted rows, the same for cells that hold the same nodes."""
+    start = np.flatnonzero(np.concatenate((np.ones(min(1, len(cell)), dtype=bool), cell[1:] != cell[:-1])))
+    if not len(start):
+        return cell
+    return np.repeat(np.add.reduceat(mix(node.view(np.uint64)), start), np.diff(np.append(start, len(cell)))).view(np.int64)
+
+
+def _unpack(most_edits: Callable) -> Callable[[pa.Table], pa.Table]:
+    """The members of a part that have company; all of them where buckets are spread."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(x.as_buffer(), MEMBER) for x in table["members"]])
+        spread = table["part"][0].as_py() >= PARTS
+        if not spread:
+            rows = rows[np.lexsort((rows["node"], rows["size"], rows["bucket"]))]
+            new = np.ones(len(rows), dtype=bool)
+            new[1:] = (rows["node"][1:] != rows["node"][:-1]) | (rows["bucket"][1:] != rows["bucket"][:-1])
+            rows = rows[new]
+            rows = rows[_company(rows["bucket"], rows["size"].astype(np.int64), [rows["odd"], rows["odd2"]], most_edits)]
+        columns = {name: np.ascontiguousarray(rows[name]) for name in MEMBER.names}
+        if not spread:
+            columns["bucket"] = _same_sets(columns["bucket"], columns["node"])
+        return pa.table({**columns, "spread": np.full(len(rows), spread)})
+
+    return run
+
+
 def _with_company(most_edits: Callable) -> Callable[[Batches], Batches]:
     """Only the rows that can be similar to another one in their cell."""
     def run(batches: Batches) -> Batches:
         for batch in whole_cells(batches):
-            size, *odd = (batch.column(c).to_numpy() for c in ("size", "odd", "odd2"))
-            near, found = _near(size, odd, most_edits), np.zeros(batch.num_rows, dtype=np.int8)
-            for i, j in cell_pairs(batch.column("cell").to_numpy(), found):
-                open_ = (found[i] & found[j]) == 0
-                i, j = i[open_], j[open_]
-                ok = near(i, j)
-                found[i[ok]] = found[j[ok]] = 1
-            yield batch.select(["cell", "node"]).filter(pa.array(found > 0))
+            cell, size, odd, odd2 = (batch.column(c).to_numpy() for c in ("cell", "size", "odd", "odd2"))
+            batch = batch.select(["cell", "node", "size"]).filter(pa.array(_company(cell, size.astype(np.int64), [odd, odd2], most_edits)))
+            cell, node = (batch.column(c).to_numpy() for c in ("cell", "node"))
+            yield pa.RecordBatch.from_arrays([pa.array(_same_sets(cell, node)), batch.column("node"), batch.column("size")], names=["bucket", "node", "size"])
 
     return run
 
@@ -134,20 +192,27 @@ def _compare(confirm: Confirm, most_edits: Callable) -> Callable[[Batches], Batc
     return run
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` of buckets in cells of bounded size."""
+    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
+    shared = (members.groupBy("bucket").agg(F.count("*").alias("n"), weight.alias("weight")).filter("n > 1")
+              .select("bucket", F.when(F.col("weight") <= CELL_WORDS, F.lit(1)).otherwise(F.ceil(2 * F.col("weight") / CELL_WORDS)).cast("bigint").alias("parts")))
+    return members.join(shared, "bucket").withColumn("cell", F.explode(cells_of("bucket", "node", "parts"))).drop("bucket", "parts")
+
+
 def linked_nodes(buckets: DataFrame, words: Callable[[DataFrame], DataFrame], confirm: Confirm, most_edits: Callable) -> DataFrame:
     """``node, label`` for every linked node; the label is the smallest node of its component.
 
-    ``buckets`` has ``bucket, node, size, odd, odd2``: the size in words, and 64 bits
-    twice of which an edit changes two at most.  ``words`` gives ``node, words``
+    ``buckets`` has the members of all buckets as ``packed`` makes them.  ``words`` gives ``node, words``
     for a table of nodes, with 32 bits for each word.  ``confirm`` compares two such
     arrays, and ``most_edits`` tells how many edits a size allows.
     """
-    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), weight.alias("weight")).filter("n > 1")
-              .select("bucket", F.when(F.col("weight") <= CELL_WORDS, F.lit(1)).otherwise(F.ceil(2 * F.col("weight") / CELL_WORDS)).cast("bigint").alias("parts")))
-    dealt = buckets.join(shared, "bucket").select(F.explode(cells_of("bucket", "node", "parts")).alias("cell"), "node", "size", "odd", "odd2")
-    members = stored(dealt.repartition("cell").sortWithinPartitions("cell")
-                     .mapInArrow(_with_company(most_edits), "cell bigint, node bigint"), "cell-members")
+    met = stored(buckets.groupBy("part").applyInArrow(_unpack(most_edits), "bucket bigint, node bigint, odd bigint, odd2 bigint, size int, spread boolean"), "bucket-members")
+    spread = (_dealt(met.filter("spread").drop("spread").dropDuplicates(["bucket", "node"])).repartition("cell").sortWithinPartitions("cell", "size")
+              .mapInArrow(_with_company(most_edits), "bucket bigint, node bigint, size int"))
+    # Lines that share several words share as many buckets, most of them with the same members.
+    near = met.filter("NOT spread").select("bucket", "node", "size").unionByName(spread).dropDuplicates(["bucket", "node"])
+    members = stored(_dealt(near).select("cell", "node"), "cell-members")
     links = (members.join(words(members.select("node").distinct()), "node").repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_compare(confirm, most_edits), "u bigint, v bigint"))
     return component_labels(links.distinct().checkpoint())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from cellscope.llm.bitmaps import bitmap, members
-from cellscope.llm.cells import linked_nodes
+from cellscope.llm.cells import GATHERED, MEMBER, PACKED, linked_nodes, packed
 from cellscope.llm.words import mix, small_batches, split_words
 from cellscope.session import checkpoint_root, stored
 
@@ -30,6 +30,8 @@ from cellscope.session import checkpoint_root, stored
 SIMILARITY = 0.9
 #: Word counts are kept in so many slots, and added up in blocks of them.
 SLOTS, BLOCK = 1 << 20, 1 << 10
+#: Words that occur more often may make buckets too large for one task.
+FREQUENT = 1 << 17
 
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
@@ -70,30 +72,35 @@ class Lines:
             return np.zeros(0, dtype=values.dtype)
         return ufunc.reduceat(np.append(values, values[-1:]), self.bounds())[::2]
 
-    def parities(self, shift: int) -> np.ndarray:
-        """64 bits, each telling whether an odd number of words fall on it; an edit changes two at most."""
-        return self.reduce(np.bitwise_xor, np.uint64(1) << ((self.words.hashes >> np.uint64(shift)) & np.uint64(63)))
+    def parities(self) -> tuple[np.ndarray, np.ndarray]:
+        """128 bits, each telling whether an odd number of words fall on it; an edit changes two at most."""
+        bit = np.uint64(1) << (self.words.hashes & np.uint64(63))
+        high = (self.words.hashes >> np.uint64(6)) & np.uint64(1) > 0
+        return tuple(self.reduce(np.bitwise_xor, np.where(half, bit, np.uint64(0))) for half in (high, ~high))
 
-    def buckets(self, counts: np.ndarray) -> pa.Array:
-        """The rarest words of each line, one more than it may have edits, without those that no other line has.
+    def buckets(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rarest words of each different line, one more than it may have edits, without those that no other line has.
 
-        Null if none is left, or if only equal lines are similar.
+        Gives the lines' places and the words' hashes; none for lines that only equal ones are similar to.
         """
-        some = np.flatnonzero(most_edits(self.size + 1) > 0)
+        some = np.unique(self.node, return_index=True)[1]
+        some = some[most_edits(self.size[some] + 1) > 0]
         size = self.size[some]
         start = np.cumsum(size) - size
-        line = np.repeat(np.arange(len(some)), size)
-        place = np.arange(len(line)) - start[line]
-        hashes = self.words.hashes[self.first[some][line] + place]
+        line = np.repeat(np.arange(len(some), dtype=np.min_scalar_type(len(some))), size)
+        place = np.arange(len(line)) - np.repeat(start, size)
+        hashes = self.words.hashes[np.repeat(self.first[some], size) + place]
         often = counts[hashes & np.uint64(SLOTS - 1)]
-        order = np.lexsort((hashes, often, line))
-        hashes, often = hashes[order], often[order]
-        first = (place <= most_edits(size)[line]) & (often > 1)
-        first[1:] &= (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-        n = np.zeros(len(self.keep), dtype=np.int64)
-        n[some] = np.bincount(line[first], minlength=len(some))
-        ends = pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32(), mask=np.append(n == 0, False))
-        return pa.ListArray.from_arrays(ends, pa.array(hashes[first].view(np.int64)))
+        # Words in one order for all lines: by the leading bits of their counts, then by their hashes.
+        rank = (often.astype(np.float32).view(np.uint32) >> np.uint32(17)).astype(np.uint64) << np.uint64(49) | hashes >> np.uint64(15)
+        order = np.argsort(rank)
+        order = order[np.argsort(line[order], kind="stable")]
+        first = order[place <= np.repeat(most_edits(size), size)]
+        first = first[often[first] > 1]
+        line, hashes = line[first], hashes[first]
+        new = np.ones(len(first), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+        return some[line[new]], hashes[new]
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,16 +139,26 @@ def word_counts(places: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _contents(counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What each different line of a batch is compared by, for lines that unequal ones can be similar to."""
+def _contents(counts: Broadcast, frequent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The buckets of each different line that unequal ones can be similar to, and what it is compared by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send() -> pa.RecordBatch:
+            members = np.concatenate(gathered)
+            gathered.clear()
+            return packed(members, counts.value[members["bucket"].view(np.uint64) & np.uint64(SLOTS - 1)] > frequent)
+
+        gathered: list[np.ndarray] = []
         for batch in small_batches(batches, "text"):
             lines = Lines(batch.column("text"))
-            rows = pa.RecordBatch.from_arrays([
-                pa.array(lines.node), pa.array(lines.size, pa.int32()), *(pa.array(lines.parities(shift).view(np.int64)) for shift in (0, 6)),
-                lines.buckets(counts.value)], names=["node", "size", "odd", "odd2", "keys"])
-            rows = rows.take(pa.array(np.unique(lines.node, return_index=True)[1]))
-            yield rows.filter(rows.column("keys").is_valid())
+            line, words = lines.buckets(counts.value)
+            members = np.empty(len(line), MEMBER)
+            members["bucket"], members["node"], members["size"] = words.view(np.int64), lines.node[line], lines.size[line]
+            members["odd"], members["odd2"] = (bits.view(np.int64)[line] for bits in lines.parities())
+            gathered.append(members)
+            if sum(map(len, gathered)) >= GATHERED:
+                yield send()
+        if gathered:
+            yield send()
 
     return run
 
@@ -212,11 +229,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     places = line_places(documents)
     marks = places.filter("counts IS NULL")
     counts = documents.sparkSession.sparkContext.broadcast(word_counts(places))
-    nodes = stored(documents.select("text").mapInArrow(_contents(counts), "node bigint, size int, odd bigint, odd2 bigint, keys array<bigint>")
-                   .dropDuplicates(["node"]), "line-contents")
-    counts.destroy()
-    buckets = nodes.select(F.explode("keys").alias("bucket"), "node", "size", "odd", "odd2")
+    buckets = documents.select("text").mapInArrow(_contents(counts, FREQUENT), PACKED)
     labels = linked_nodes(buckets, partial(line_words, documents), similar, most_edits)
+    counts.destroy()
     # Equal lines are counted before groups are, so that a line copied everywhere is one row here.
     lines = (marks.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
              .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
@@ -241,6 +256,17 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def _rows_in(ids: np.ndarray, inside: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows whose ``_id`` may be in the bitmap ``ids``, or all others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("_id")
+            found = members(ids, own.fill_null(0).to_numpy(zero_copy_only=False)) & own.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(found == inside))
+
+    return run
+
+
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and their number in ``removed_lines``.
 
@@ -250,7 +276,11 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Documents without an id keep their lines.  Rows that repeat an id and a
     text count as one document.  All other columns are passed on.
     """
-    found = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = documents.drop("removed_lines").join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    found = stored(repeated_lines(documents).withColumnRenamed("doc_id", "_id").withColumnRenamed("lines", "_lines"), "repeated-lines")
+    ids = bitmap(found.filter("_id IS NOT NULL").select(F.col("_id").alias("hash")))
+    rows = documents.drop("removed_lines").withColumn("_id", F.col("doc_id").cast("bigint"))
+    # Texts that stay as they are need not meet their lines.
+    same = rows.mapInArrow(_rows_in(ids, False), rows.schema).drop("_id").withColumn("removed_lines", F.lit(0))
+    joined = rows.mapInArrow(_rows_in(ids, True), rows.schema).join(found, "_id", "left").drop("_id")
     schema = StructType([f for f in joined.schema if f.name != "_lines"]).add("removed_lines", IntegerType())
-    return joined.mapInArrow(_without, schema)
+    return same.unionByName(joined.mapInArrow(_without, schema))

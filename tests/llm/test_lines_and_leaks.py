@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from cellscope.llm import cells
+from cellscope.llm import cells, line_dedup
 from cellscope.llm.decontamination import find_items, without_items
 from cellscope.llm.line_dedup import line_places, without_repeated_lines, word_counts, word_edits
 
@@ -96,6 +98,29 @@ def test_single_pairs_in_buckets_of_several_cells_are_found(spark, monkeypatch):
     assert {r.doc_id for r in got} == {d for d, _ in pairs}
 
 
+def test_lines_of_frequent_words_are_compared_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT", 1)
+    monkeypatch.setattr(cells, "CELL_WORDS", 16 * cells.LEAST_WEIGHT)
+    draw = random.Random(8)
+    lines = [sentence(draw, 20) for _ in range(60)]
+    rows = [(i, f"{line} and so on") for i, line in enumerate(lines)] + [(100 + i, edited(draw, line, 1, f"e{i}") + " and so on") for i, line in enumerate(lines)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("removed_lines > 0").collect()
+    assert {r.doc_id for r in got} == set(range(100, 160))
+
+
+def test_lines_that_share_many_words_are_compared_once():
+    text = " ".join(f"w{i}" for i in range(60))
+    lines = line_dedup.Lines(pa.array([text, f"{text} more"]))
+    line, words = lines.buckets(np.full(line_dedup.SLOTS, 2))
+    rows = np.zeros(len(line), cells.MEMBER)
+    rows["bucket"], rows["node"], rows["size"] = words.view(np.int64), lines.node[line], lines.size[line]
+    rows["odd"], rows["odd2"] = (bits.view(np.int64)[line] for bits in lines.parities())
+    sent = cells.packed(rows, np.zeros(len(rows), dtype=bool))
+    met = [cells._unpack(line_dedup.most_edits)(pa.Table.from_batches([sent.slice(i, 1)])) for i in range(sent.num_rows)]
+    assert len(rows) == 14 and sum(table.num_rows for table in met) >= 12
+    assert len({(r["bucket"], r["node"]) for table in met for r in table.to_pylist()}) == 2
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     draw = random.Random(4)
